@@ -115,4 +115,4 @@ def parse_suffixed_volume(c: Column | str) -> Column:
 
 def parse_bar_date(c: Column | str) -> Column:
     """History bar dates are ``MM/dd/yyyy``; anything else is null."""
-    return F.try_to_date(_col(c), F.lit("MM/dd/yyyy"))
+    return F.try_to_date(_col(c), "MM/dd/yyyy")
