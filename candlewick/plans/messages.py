@@ -234,3 +234,14 @@ FROM (SELECT kafka_partition, kafka_offset,
       FROM quote_messages WHERE value IS NOT NULL) r
 WHERE kafka_offset <> first_offset
 """
+
+#: Newest decoded tick per name.
+LIVE_LATEST_QUOTES_SQL = f"""
+SELECT name, kafka_partition, kafka_offset, pos, timestamp, symbol, place, price, volume,
+       top_tier_volume, market_cap, percentage_change
+FROM (SELECT *, row_number() OVER (PARTITION BY name
+                                   ORDER BY timestamp DESC, kafka_partition DESC,
+                                            kafka_offset DESC, pos DESC) AS rn
+      FROM ({MESSAGE_TICKS_SQL}) t) r
+WHERE rn = 1
+"""
