@@ -98,3 +98,23 @@ def exponential_average(candles: DataFrame, n: int = 20) -> DataFrame:
     out = (series.select("name", "wm", "close").groupBy("name")
                  .applyInPandas(per_name, "name string, window_start long, ema double"))
     return out.select("name", F.timestamp_micros("window_start").alias("window_start"), "ema")
+
+
+def daily_volatility(candles: DataFrame) -> DataFrame:
+    """Per name and UTC day: count of log returns, their sample deviation and
+    the day's high-low range in percent.
+
+    The return window partitions by (name, day), so a series is one day of
+    candles at most, and the daily aggregate reuses that partitioning.
+    """
+    w = Window.partitionBy("name", "day").orderBy("window_start")
+    ratio = F.try_divide(F.col("close"), F.lag("close").over(w))
+    returns = (candles.where(F.col("close").isNotNull())
+                      .select("name", F.to_date("window_start").alias("day"), "window_start",
+                              "close", "high", "low")
+                      .withColumn("r", F.when(ratio > 0, F.log(ratio))))
+    range_pct = F.when(F.min("low") > 0,
+                       F.lit(100.0) * (F.max("high") / F.min("low") - F.lit(1.0)))
+    return returns.groupBy("name", "day").agg(F.count("r").alias("returns"),
+                                              F.stddev_samp("r").alias("volatility"),
+                                              range_pct.alias("range_pct"))

@@ -454,3 +454,52 @@ FROM (SELECT *, to_timestamp(((epoch_us(timestamp) - 259200000000) // 6048000000
       FROM daily_quotes WHERE timestamp IS NOT NULL) t
 GROUP BY name, window_start
 """
+
+
+# --- movers -------------------------------------------------------------------------------
+
+#: Rows per side of the daily movers report.
+MOVERS_PER_SIDE = 5
+
+
+def top_movers(spark: SparkSession, data_dir: str, k: int = MOVERS_PER_SIDE) -> DataFrame:
+    """The ``k`` largest gains and the ``k`` largest losses of each UTC day.
+
+    Rows need a name, a timestamp and a change. Gains rank by change
+    descending, losses ascending; ties go to the smaller name, then the
+    smaller ``seq``. A day with fewer than ``k`` rows lists what it has on
+    both sides. The per-day limit is applied on every partition before the
+    shuffle, so a crowded day never reaches one task whole.
+    """
+    rows = (daily(spark, data_dir)
+            .where(F.col("name").isNotNull() & F.col("timestamp").isNotNull()
+                   & F.col("percentage_change").isNotNull())
+            .select(utc_date("timestamp").alias("day"), "name", "symbol", "seq",
+                    "percentage_change"))
+    sides = []
+    for side, change in (("gain", F.desc("percentage_change")),
+                         ("loss", F.asc("percentage_change"))):
+        w = Window.partitionBy("day").orderBy(change, F.asc("name"), F.asc("seq"))
+        sides.append(rows.withColumn("rank", F.row_number().over(w))
+                         .where(F.col("rank") <= k)
+                         .withColumn("side", F.lit(side)))
+    return sides[0].unionByName(sides[1]).select(
+        "day", "side", F.col("rank").cast("int").alias("rank"), "name", "symbol", "seq",
+        "percentage_change")
+
+
+#: Five largest gains and losses per UTC day.
+TOP_MOVERS_SQL = """
+WITH r AS (
+  SELECT CAST(timezone('UTC', timestamp) AS DATE) AS day, name, symbol, seq, percentage_change
+  FROM daily_quotes
+  WHERE name IS NOT NULL AND timestamp IS NOT NULL AND percentage_change IS NOT NULL
+)
+SELECT day, side, CAST(rank AS INTEGER) AS rank, name, symbol, seq, percentage_change FROM (
+  SELECT *, 'gain' AS side, row_number() OVER (PARTITION BY day
+           ORDER BY percentage_change DESC, name, seq) AS rank FROM r
+  UNION ALL
+  SELECT *, 'loss' AS side, row_number() OVER (PARTITION BY day
+           ORDER BY percentage_change ASC, name, seq) AS rank FROM r
+) x WHERE rank <= 5
+"""

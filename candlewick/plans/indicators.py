@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators.indicators import (
     bollinger,
+    daily_volatility,
     exponential_average,
     moving_average,
     relative_strength,
@@ -84,3 +85,28 @@ WITH RECURSIVE s AS (
 )
 SELECT name, window_start, ema FROM e
 """
+
+
+def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily realized volatility of 3-minute log returns per asset name.
+
+    Returns link consecutive candles with a close of the same name and UTC
+    day; each day stands alone. ``volatility`` is the sample standard
+    deviation of the day's log returns (null with fewer than two), and
+    ``range_pct`` the day's high over its low, minus one, in percent.
+    """
+    return daily_volatility(candles(spark, data_dir))
+
+
+#: Per name and UTC day, sample deviation of log returns between 3-minute closes.
+REALIZED_VOLATILITY_SQL = f"""
+SELECT name, day, count(r) AS returns, stddev_samp(r) AS volatility,
+       CASE WHEN min(low) > 0 THEN 100 * (max(high) / min(low) - 1) END AS range_pct
+FROM (SELECT name, day, high, low,
+             CASE WHEN close / prev > 0 THEN ln(close / prev) END AS r
+      FROM (SELECT name, CAST(timezone('UTC', window_start) AS DATE) AS day, high, low, close,
+                   lag(close) OVER (PARTITION BY name, CAST(timezone('UTC', window_start) AS DATE)
+                                    ORDER BY window_start) AS prev
+            FROM ({OHLC_CANDLES_SQL}) c WHERE close IS NOT NULL) p) x
+GROUP BY name, day
+"""
