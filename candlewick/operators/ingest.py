@@ -32,6 +32,10 @@ RECORD_KEYS = ["kafka_partition", "kafka_offset"]
 #: Quote fields checked for unreadable text, in report order.
 CHECKED_FIELDS = ["place", "price", "volume", "top_tier_volume", "market_cap",
                   "percentage_change"]
+#: The parser that types each checked field.
+FIELD_PARSERS = {"place": parse_place, "price": parse_amount, "volume": parse_amount,
+                 "top_tier_volume": parse_amount, "market_cap": parse_amount,
+                 "percentage_change": parse_percent}
 
 
 def decode_messages(records: DataFrame, value: str = "value") -> DataFrame:
@@ -52,14 +56,16 @@ def explode_quotes(decoded: DataFrame, keys: list[str] = RECORD_KEYS) -> DataFra
     """One row per quote of every usable snapshot, with its array position.
 
     A snapshot is usable when it has an array ``data`` and a readable time;
-    an empty array gives no rows.
+    an empty array gives no rows. The time travels inside the generated
+    rows and unusable records are dropped after the generator, so no
+    filter is pushed below the JSON parse and each payload is parsed once.
     """
-    usable = decoded.where(F.col("message.data").isNotNull() & F.col("payload_time").isNotNull())
-    return usable.select(
-        *keys,
-        F.col("payload_time").alias("timestamp"),
-        F.posexplode("message.data").alias("pos", "quote"),
-    ).select(*keys, "pos", "timestamp", "quote.*")
+    t = F.col("payload_time")
+    items = F.when(t.isNotNull(), F.transform(
+        "message.data", lambda q: F.struct(t.alias("timestamp"), q.alias("quote"))))
+    return (decoded.select(*keys, F.posexplode_outer(items).alias("pos", "item"))
+                   .where(F.col("pos").isNotNull())
+                   .select(*keys, "pos", "item.timestamp", "item.quote.*"))
 
 
 def clean_quotes(raw: DataFrame, compat: bool = False) -> DataFrame:
@@ -89,6 +95,16 @@ def message_ticks(records: DataFrame, compat: bool = False) -> DataFrame:
         "price", "volume", "top_tier_volume", "market_cap", "percentage_change")
 
 
+def _bad_fields(quote: Column, pos: Column) -> Column:
+    """The fields of one quote whose non-null text parses to null."""
+    checks = F.array(*[
+        F.struct(pos.cast("int").alias("pos"), F.lit(f).alias("field"),
+                 F.lit("bad_field").alias("reason"), quote[f].alias("raw"),
+                 (quote[f].isNotNull() & FIELD_PARSERS[f](quote[f]).isNull()).alias("bad"))
+        for f in CHECKED_FIELDS])
+    return F.filter(checks, lambda c: c["bad"])
+
+
 def message_rejects(records: DataFrame) -> DataFrame:
     """Records and quote fields the ingest cannot use.
 
@@ -97,27 +113,19 @@ def message_rejects(records: DataFrame) -> DataFrame:
     * ``bad_field``: a non-null quote field whose text parses to null
 
     ``raw`` is the whole payload for record-level reasons, else the field text.
+    Both kinds come out of one generator over the parsed payload, so each
+    record is read and parsed once.
     """
     decoded = decode_messages(records)
-    whole = F.col("value").cast("string")
-    record_level = (decoded
-                    .where(F.col("message.data").isNull() | F.col("payload_time").isNull())
-                    .select(*RECORD_KEYS,
-                            F.lit(None).cast("int").alias("pos"),
-                            F.lit(None).cast("string").alias("field"),
-                            F.when(F.col("message.data").isNull(), F.lit("bad_message"))
-                             .otherwise(F.lit("no_timestamp")).alias("reason"),
-                            whole.alias("raw")))
-    raw = explode_quotes(decoded)
-    parsed = clean_quotes(raw.select(*RECORD_KEYS, "pos", "timestamp",
-                                     *[F.col(f) for f in ["name", *CHECKED_FIELDS]])
-                          .withColumns({f"raw_{f}": F.col(f) for f in CHECKED_FIELDS}))
-    checks = F.array(*[
-        F.struct(F.lit(f).alias("field"), F.col(f"raw_{f}").alias("raw"),
-                 (F.col(f"raw_{f}").isNotNull() & F.col(f).isNull()).alias("bad"))
-        for f in CHECKED_FIELDS])
-    field_level = (parsed
-                   .select(*RECORD_KEYS, "pos", F.inline(checks))
-                   .where("bad")
-                   .select(*RECORD_KEYS, "pos", "field", F.lit("bad_field").alias("reason"), "raw"))
-    return record_level.unionByName(field_level)
+    data = F.col("message.data")
+    reason = (F.when(data.isNull(), F.lit("bad_message"))
+               .when(F.col("payload_time").isNull(), F.lit("no_timestamp")))
+    whole_record = F.array(F.struct(
+        F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("field"),
+        reason.alias("reason"), F.col("value").cast("string").alias("raw"),
+        F.lit(True).alias("bad")))
+    fields = F.flatten(F.transform(data, lambda q, i: _bad_fields(q, i)))
+    rejects = F.when(reason.isNotNull(), whole_record).otherwise(fields)
+    return (decoded.select(*RECORD_KEYS, F.explode_outer(rejects).alias("r"))
+                   .where(F.col("r").isNotNull())
+                   .select(*RECORD_KEYS, "r.pos", "r.field", "r.reason", "r.raw"))
