@@ -18,9 +18,6 @@ DECORATION = r"[\s$,%]"
 #: A signed decimal with an optional exponent (upper-cased input).
 NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:E[+-]?\d+)?"
 
-#: A number followed by an optional magnitude suffix.
-AMOUNT = rf"^({NUMBER})([KMBT]?)$"
-
 #: Magnitude suffixes of amounts: thousand, million, billion, trillion.
 SUFFIX_SCALE = {"K": 1e3, "M": 1e6, "B": 1e9, "T": 1e12}
 
@@ -34,11 +31,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def _scale(suffix: Column) -> Column:
-    scale = F.lit(1.0)
-    for letter, factor in reversed(list(SUFFIX_SCALE.items())):
-        scale = F.when(suffix == letter, F.lit(factor)).otherwise(scale)
-    return scale
+def _scaled(text: Column, suffixes: dict[str, float]) -> Column:
+    """``text`` read as a number with an optional trailing magnitude letter.
+
+    The letter is looked up in ``suffixes``; the rest must match ``NUMBER``.
+    One pattern test per value, no capture groups: the suffix is found by
+    looking at the last character.
+    """
+    factors = F.create_map(*[x for letter, factor in suffixes.items()
+                             for x in (F.lit(letter), F.lit(factor))])
+    scale = F.try_element_at(factors, F.substring(text, -1, 1))
+    number = F.when(scale.isNotNull(), F.substring(text, F.lit(1), F.length(text) - 1)).otherwise(text)
+    return F.when(number.rlike(f"^{NUMBER}$"),
+                  number.try_cast("double") * F.coalesce(scale, F.lit(1.0)))
 
 
 def parse_amount(c: Column | str) -> Column:
@@ -48,10 +53,7 @@ def parse_amount(c: Column | str) -> Column:
     decimal with optional exponent and an optional K, M, B or T suffix.
     Anything else (empty, ``N/A``, ``1.2.3``) is null, and null stays null.
     """
-    text = F.upper(F.regexp_replace(_col(c), DECORATION, ""))
-    number = F.regexp_extract(text, AMOUNT, 1).try_cast("double")
-    suffix = F.regexp_extract(text, AMOUNT, 2)
-    return F.when(text.rlike(AMOUNT), number * _scale(suffix))
+    return _scaled(F.upper(F.regexp_replace(_col(c), DECORATION, "")), SUFFIX_SCALE)
 
 
 def parse_percent(c: Column | str) -> Column:
@@ -108,9 +110,7 @@ def parse_suffixed_volume(c: Column | str) -> Column:
     Commas are removed and a K, M or B suffix in either case scales the number.
     """
     text = F.upper(F.regexp_replace(_col(c), r"[,\s]", ""))
-    pattern = rf"^({NUMBER})([KMB]?)$"
-    number = F.regexp_extract(text, pattern, 1).try_cast("double")
-    return F.when(text.rlike(pattern), number * _scale(F.regexp_extract(text, pattern, 2)))
+    return _scaled(text, {k: SUFFIX_SCALE[k] for k in ("K", "M", "B")})
 
 
 def parse_bar_date(c: Column | str) -> Column:

@@ -20,14 +20,13 @@ PAGE_TICK_COLUMNS = ["page_id", "row_index", "timestamp", "name", "symbol", "pla
                      "volume", "top_tier_volume", "market_cap", "percentage_change"]
 
 
-def page_ticks(pages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
-    """Split the extracted rows into typed ticks and rejected rows.
+def split_rows(rows: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Split extracted listing rows into typed ticks and rejected rows.
 
     A tick is stamped with its page's fetch time, or ``as_of`` when the page
     has none. A row with fewer than ten cells is rejected (it still counts
     toward the page's first ten).
     """
-    rows = extract_listing(pages)
     kept = rows.where(F.col("cells") >= MIN_CELLS)
     stamped = kept.withColumn("timestamp", F.coalesce("fetched_at", F.lit(as_of)))
     ticks = clean_quotes(stamped).select(*PAGE_TICK_COLUMNS)
@@ -37,6 +36,11 @@ def page_ticks(pages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> tuple[Da
     return ticks, rejects
 
 
+def page_ticks(pages: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> tuple[DataFrame, DataFrame]:
+    """Typed ticks and rejected rows of stored pages (see ``split_rows``)."""
+    return split_rows(extract_listing(pages), as_of)
+
+
 def listing_page_ingest(spark: SparkSession, data_dir: str,
                         as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Typed ticks from the first ten listing rows of every stored page.
@@ -48,7 +52,11 @@ def listing_page_ingest(spark: SparkSession, data_dir: str,
     prepare(spark)
     pages = read_table(spark, data_dir, LISTING_PAGES)
     root = run_dir(spark, "listing_page_ingest")
-    ticks, rejects = page_ticks(pages, as_of)
+    # The extraction lands once in the shared folder; ticks and rejects are
+    # both read from it, so each page is parsed once and a lost executor
+    # costs a re-read, not a re-parse.
+    extract_listing(pages).write.parquet(f"{root}/extracted")
+    ticks, rejects = split_rows(spark.read.parquet(f"{root}/extracted"), as_of)
     suffix = root.rsplit("/", 1)[-1][:12]
     return ingest_pages(spark, ticks, rejects, f"page_ticks_{suffix}",
                         f"page_rejects_{suffix}", root)
@@ -58,15 +66,12 @@ def ingest_pages(spark: SparkSession, ticks: DataFrame, rejects: DataFrame, tick
                  reject_table: str, root: str) -> DataFrame:
     """Append ticks and rejects to their tables, creating missing tables only.
 
-    Both outputs are written from one persisted extraction, so each page is
-    parsed once. Returns the tick table.
+    Each append is one write job, which commits once. Returns the tick table.
     """
-    ticks = ticks.persist()
     ensure_table(spark, tick_table, ticks, f"{root}/{tick_table}")
     ensure_table(spark, reject_table, rejects, f"{root}/{reject_table}")
     append_table(ticks, tick_table)
     append_table(rejects, reject_table)
-    ticks.unpersist()
     return spark.table(tick_table)
 
 
