@@ -20,6 +20,7 @@ from candlewick.functions.labels import (
     direction,
     display_label,
     minute_label,
+    second_label,
     utc_date,
     utc_midnight,
 )
@@ -27,6 +28,6 @@ from candlewick.functions.labels import (
 __all__ = [
     "compat_amount", "compat_percent", "parse_amount", "parse_bar_date",
     "parse_grouped_number", "parse_percent", "parse_place", "parse_suffixed_volume",
-    "split_name", "day_label", "direction", "display_label", "minute_label",
+    "split_name", "day_label", "direction", "display_label", "minute_label", "second_label",
     "utc_date", "utc_midnight",
 ]

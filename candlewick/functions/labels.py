@@ -33,6 +33,11 @@ def minute_label(c: Column | str) -> Column:
     return F.date_format(_col(c), "yyyy-MM-dd HH:mm")
 
 
+def second_label(c: Column | str) -> Column:
+    """``yyyy-MM-dd HH:mm:ss`` label; fractions of a second are cut."""
+    return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
+
+
 def display_label(name: Column | str, symbol: Column | str) -> Column:
     """``Bitcoin (BTC)``; null when either part is null."""
     return F.concat(_col(name), F.lit(" ("), _col(symbol), F.lit(")"))

@@ -74,3 +74,40 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> s
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a catalog table if it exists (its files are kept)."""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")
+
+
+def read_jdbc(spark: SparkSession, url: str, table: str, properties: dict[str, str] | None = None,
+              partition_column: str | None = None, lower_bound: int | None = None,
+              upper_bound: int | None = None, num_partitions: int | None = None) -> DataFrame:
+    """A table of a SQL database over JDBC.
+
+    With ``partition_column`` and its bounds the read is split into
+    ``num_partitions`` range queries that run in parallel; otherwise one
+    task reads the table. Filters on bare columns are pushed to the database.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("dbtable", table)
+    for key, value in (properties or {}).items():
+        reader = reader.option(key, value)
+    if partition_column:
+        if lower_bound is None or upper_bound is None or not num_partitions:
+            raise ValueError("a partitioned read needs both bounds and a partition count")
+        reader = (reader.option("partitionColumn", partition_column)
+                        .option("lowerBound", lower_bound).option("upperBound", upper_bound)
+                        .option("numPartitions", num_partitions))
+    return reader.load()
+
+
+def write_jdbc(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None,
+               mode: str = "append", batch_size: int = 10_000) -> None:
+    """Write ``df`` to a SQL table over JDBC in batched inserts.
+
+    ``mode="ignore"`` creates an empty table shaped like ``df`` only when
+    none exists (pass ``df.limit(0)``); an existing table is never emptied.
+    Each partition commits on its own, so a retried task can insert twice:
+    use a file table where exactly-once output matters.
+    """
+    writer = (df.write.format("jdbc").mode(mode).option("url", url).option("dbtable", table)
+                .option("batchsize", batch_size))
+    for key, value in (properties or {}).items():
+        writer = writer.option(key, value)
+    writer.save()

@@ -18,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlewick.operators.candles import ohlc
 from candlewick.operators.ingest import message_rejects, message_ticks
 from candlewick.operators.latest import latest_by
-from candlewick.sources.tables import replace_table
+from candlewick.sources.tables import replace_table, write_jdbc
 
 #: Decoded ticks are ordered by payload time, then by their place in the feed.
 FEED_ORDER = ("timestamp", "kafka_partition", "kafka_offset", "pos")
@@ -78,6 +78,52 @@ def start_live_candles_console(records: DataFrame, trigger: dict | None = None)
     return (w.trigger(**trigger) if trigger else w).start()
 
 
+def start_console(stream: DataFrame, mode: str = "update",
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Print each micro-batch of ``stream`` (for watching a job by eye)."""
+    w = stream.writeStream.outputMode(mode).format("console").option("truncate", False)
+    return (w.trigger(**trigger) if trigger else w).start()
+
+
+def start_jdbc_sink(stream: DataFrame, url: str, table: str, checkpoint: str,
+                    properties: dict[str, str] | None = None,
+                    trigger: dict | None = None) -> StreamingQuery:
+    """Append every micro-batch of an append-mode stream to a SQL table.
+
+    The checkpoint makes a restart resume after the last committed batch;
+    a batch that failed midway is written again, so rows can repeat
+    (at-least-once). The file sinks above are exactly-once.
+    """
+    def write(batch: DataFrame, _epoch: int) -> None:
+        write_jdbc(batch, url, table, properties)
+
+    return _writer(stream, checkpoint, trigger, f"jdbc-{_tag(checkpoint)}").foreachBatch(
+        write).start()
+
+
+def run_pipeline(records: DataFrame, root: str, trigger: dict | None = None,
+                 console: bool = False) -> list[StreamingQuery]:
+    """Start the whole live job off one record stream and wait for it.
+
+    Ticks and rejects land under ``root/ticks`` and ``root/rejects``, closed
+    candles under ``root/candles``; with ``console`` the decoded ticks and
+    the in-progress candles are also printed. Each query has its own
+    checkpoint below ``root/checkpoints``. If any query fails, the others
+    are stopped and the failure is raised; with a trigger such as
+    ``availableNow`` the call returns once every query has caught up.
+    """
+    checkpoints = f"{root}/checkpoints"
+    queries = start_quote_ingest(records, f"{root}/ticks", f"{root}/rejects", checkpoints,
+                                 trigger=trigger)
+    queries.append(start_candle_stream(records, f"{root}/candles", checkpoints,
+                                       trigger=trigger))
+    if console:
+        queries.append(start_console(message_ticks(records), "append", trigger))
+        queries.append(start_live_candles_console(records, trigger))
+    await_queries(queries)
+    return queries
+
+
 def merge_latest(spark: SparkSession, batch: DataFrame, table: str, root: str,
                  order: Sequence[str] = FEED_ORDER) -> None:
     """Fold one micro-batch of ticks into the latest-quote table.

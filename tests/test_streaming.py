@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from candlewick.operators.ingest import message_ticks
 from candlewick.streaming.jobs import (
     await_queries,
+    run_pipeline,
     start_candle_stream,
     start_quote_ingest,
     stream_candles,
@@ -135,3 +136,16 @@ def test_ingest_restart_neither_loses_nor_repeats(spark):
         await_queries(queries)
     streamed = sorted(tuple(r) for r in spark.read.parquet(f"{out}/ticks").collect())
     assert streamed == _batch_ticks(spark)
+
+
+def test_pipeline_runs_ingest_and_candles_together(spark):
+    folder = _replay_folder()
+    out = tempfile.mkdtemp(prefix="pipeline-")
+    records = read_record_files(spark, folder, max_files_per_trigger=1)
+    queries = run_pipeline(records, out, trigger=UNTIL_CAUGHT_UP)
+    assert len(queries) == 3 and not any(q.isActive for q in queries)
+    ticks = spark.read.parquet(f"{out}/ticks")
+    assert ticks.count() == sum(len(b) for b in REPLAY)
+    candles = [tuple(r) for r in spark.read.parquet(f"{out}/candles")
+               .select(F.date_format("window_start", "HH:mm"), "open", "close").collect()]
+    assert candles == [("00:00", 3.0, 9.0)]
