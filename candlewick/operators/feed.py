@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.ingest import decode_messages
+from candlewick.session import materialize
 
 #: Records per block of the offset-ordered scan.
 OFFSET_BLOCK = 1 << 20
@@ -41,9 +42,16 @@ def max_before(df: DataFrame, group: str, order: str, value: str, block: Column,
 
 
 def _timed_records(records: DataFrame) -> DataFrame:
+    """Record identity and times of every decodable record, decoded once.
+
+    The blocked scan reads its input twice (per-block scan and block
+    summary), so the decoded times are materialized: each payload is parsed
+    once and only four narrow columns are stored.
+    """
     decoded = decode_messages(records)
-    return (decoded.where(F.col("message.data").isNotNull() & F.col("payload_time").isNotNull())
-                   .select("kafka_partition", "kafka_offset", "broker_time", "payload_time"))
+    return materialize(
+        decoded.where(F.col("message.data").isNotNull() & F.col("payload_time").isNotNull())
+               .select("kafka_partition", "kafka_offset", "broker_time", "payload_time"))
 
 
 def _seconds_between(later: str, earlier: str) -> Column:

@@ -9,13 +9,13 @@ candle, so its length is bounded by the time span covered (one row per
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.session import materialize
+
 
 def close_series(candles: DataFrame) -> DataFrame:
     return candles.where(F.col("close").isNotNull()).select("name", "window_start", "close")
@@ -63,41 +63,69 @@ def relative_strength(candles: DataFrame, n: int = 14) -> DataFrame:
     return s.withColumn("rsi", rsi)
 
 
-def _ema_batches(alpha: float):
-    keep = 1.0 - alpha
+#: Largest power of ``1 / (1 - alpha)`` a block may reach (e**600 < 1e261).
+MAX_BLOCK_EXPONENT = 600.0
+#: Most candles of one series in one block of the EMA scan.
+MAX_BLOCK_ROWS = 4096
 
-    def run(series: pd.DataFrame) -> pd.DataFrame:
-        series = series.sort_values("window_start")
-        closes = series["close"].to_numpy(dtype=float)
-        out = np.empty_like(closes)
-        prev = 0.0
-        for i, x in enumerate(closes):
-            prev = x if i == 0 else alpha * x + keep * prev
-            out[i] = prev
-        return pd.DataFrame({"name": series["name"].to_numpy(),
-                             "window_start": series["window_start"].to_numpy(),
-                             "ema": out})
-    return run
-
-
-def exponential_average(candles: DataFrame, n: int = 20) -> DataFrame:
+
+def exponential_average(candles: DataFrame, n: int = 20,
+                        block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """EMA of closes, ``alpha = 2 / (n + 1)``, seeded with the first close.
 
-    Each value depends on the previous one, so the recurrence runs per name
-    over its candle series in ``applyInPandas``; the candles themselves are
-    built and shuffled by Spark.
-    """
-    alpha = 2.0 / (n + 1)
-    series = close_series(candles).withColumn("wm", F.unix_micros("window_start"))
-    run = _ema_batches(alpha)
+    The recurrence ``ema = alpha * close + (1 - alpha) * previous`` is linear,
+    so it is solved as a blocked scan instead of candle by candle:
 
-    def per_name(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.rename(columns={"wm": "window_start"})[["name", "window_start", "close"]]
-        return run(pdf)
+    * each series is cut into time blocks of at most ``block_rows`` candles
+      (fewer when a large ``1 / (1 - alpha)`` power would overflow); within a block a running window sum gives every candle's
+      share of the block's own closes;
+    * each block leaves one summary row (candle count, contribution of its
+      closes to its last EMA), and the EMA carried into every block follows
+      from those rows alone, in a fold over one name's short list of blocks;
+    * the carried value is joined back and added with the right decay.
 
-    out = (series.select("name", "wm", "close").groupBy("name")
-                 .applyInPandas(per_name, "name string, window_start long, ema double"))
-    return out.select("name", F.timestamp_micros("window_start").alias("window_start"), "ema")
+    No task holds a whole series; the per-name fold sees one row per block.
+    """
+    alpha = 2.0 / (n + 1)
+    keep = 1.0 - alpha
+    priced = candles.where(F.col("close").isNotNull())
+    if keep == 0.0:
+        return priced.select("name", "window_start", F.col("close").alias("ema"))
+    rows = max(1, min(block_rows, int(MAX_BLOCK_EXPONENT / -math.log(keep))))
+    width = F.unix_micros("window_end") - F.unix_micros("window_start")
+    block = F.floor(F.unix_micros("window_start") / (width * F.lit(rows)))
+    in_block = Window.partitionBy("name", "_block").orderBy("window_start")
+    local = (priced.select("name", "window_start", "close", block.alias("_block"))
+             .withColumn("_j", F.row_number().over(in_block) - 1)
+             .withColumn("_acc", F.sum(F.col("close") * F.pow(F.lit(keep), -F.col("_j")))
+                          .over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
+             .withColumn("_local", F.lit(alpha) * F.pow(F.lit(keep), F.col("_j")) * F.col("_acc")))
+    # Read twice below (block summaries, then the join back): computed once.
+    local = materialize(local.drop("_acc"))
+    summary = local.groupBy("name", "_block").agg(
+        F.count(F.lit(1)).alias("m"),
+        F.max_by("_local", "_j").alias("c"),
+        F.min_by("close", "_j").alias("first"))
+    blocks = summary.groupBy("name").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_block").alias("block"), "m", "c", "first")))
+        .alias("_blocks"))
+    carried_type = "array<struct<block:bigint,carried:double>>"
+    start = F.struct(F.col("_blocks")[0]["first"].alias("state"),
+                     F.array().cast(carried_type).alias("out"))
+
+    def step(acc, b):
+        return F.struct(
+            (F.pow(F.lit(keep), b["m"]) * acc["state"] + b["c"]).alias("state"),
+            F.array_append(acc["out"], F.struct(b["block"].alias("block"),
+                                                acc["state"].alias("carried"))).alias("out"))
+
+    carried = blocks.select(
+        F.col("name").alias("_name"),
+        F.inline(F.aggregate("_blocks", start, step)["out"]))
+    joined = local.join(carried, local["name"].eqNullSafe(carried["_name"])
+                        & (local["_block"] == carried["block"]))
+    ema = F.pow(F.lit(keep), F.col("_j") + 1) * F.col("carried") + F.col("_local")
+    return joined.select("name", "window_start", ema.alias("ema"))
 
 
 def daily_volatility(candles: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 #: Settings every job relies on: UTC calendar semantics and adaptive execution
 #: (runtime coalescing, broadcast conversion and skew-join splitting).
@@ -72,3 +72,15 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` below the shared folder."""
     return f"{shared_dir(spark)}/candlewick/{job}/{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    For an intermediate result that a plan reads twice (a scan and a join
+    back to its own summary): without it each read recomputes the whole
+    input. The checkpoint is reliable, so a lost executor costs a re-read
+    of the stored files, not a recomputation.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
