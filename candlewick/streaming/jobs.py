@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +26,10 @@ FEED_ORDER = ("timestamp", "kafka_partition", "kafka_offset", "pos")
 #: Late ticks within this delay still update an open candle.
 CANDLE_LATENESS = "30 seconds"
 CANDLE_WIDTH = "3 minutes"
+#: Session setting that picks the state store of stateful queries.
+STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+#: Spark's RocksDB-backed state store.
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str):
@@ -62,13 +67,41 @@ def stream_candles(ticks: DataFrame, width: str = CANDLE_WIDTH,
     return ohlc(ticks.withWatermark("timestamp", lateness), width, order=order)
 
 
+@contextmanager
+def _session_setting(spark: SparkSession, key: str, value: str | None):
+    """Apply one session setting for the duration of a block, then restore it."""
+    if value is None:
+        yield
+        return
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
+
+
 def start_candle_stream(records: DataFrame, candle_path: str, checkpoint_root: str,
-                        trigger: dict | None = None) -> StreamingQuery:
-    """Append each candle to ``candle_path`` once its window has closed."""
+                        trigger: dict | None = None,
+                        state_store: str | None = ROCKSDB_STATE_STORE) -> StreamingQuery:
+    """Append each candle to ``candle_path`` once its window has closed.
+
+    Open windows are kept in the RocksDB state store by default, which
+    keeps state off the JVM heap and spills to local disk, so many assets
+    and long lateness allowances fit; ``state_store=None`` leaves the
+    session's choice. The store and the number of state partitions (the
+    session's shuffle partitions) are fixed by the first start of a
+    checkpoint.
+    """
     candles = stream_candles(message_ticks(records))
-    return (_writer(candles, f"{checkpoint_root}/candles", trigger,
-                    f"candles-{_tag(checkpoint_root)}")
-            .format("parquet").option("path", candle_path).outputMode("append").start())
+    writer = (_writer(candles, f"{checkpoint_root}/candles", trigger,
+                      f"candles-{_tag(checkpoint_root)}")
+              .format("parquet").option("path", candle_path).outputMode("append"))
+    with _session_setting(records.sparkSession, STATE_STORE_SETTING, state_store):
+        return writer.start()
 
 
 def start_live_candles_console(records: DataFrame, trigger: dict | None = None) -> StreamingQuery:

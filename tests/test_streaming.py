@@ -78,6 +78,8 @@ def test_closed_candles_and_late_ticks(spark):
     dropped = sum(p["stateOperators"][0]["numRowsDroppedByWatermark"]
                   for p in query.recentProgress if p["stateOperators"])
     assert dropped == 1
+    with open(f"{out}/chk/candles/offsets/0") as offsets:
+        assert "RocksDBStateStoreProvider" in offsets.read()
 
 
 def test_live_candles_update_mode(spark):
