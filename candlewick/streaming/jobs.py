@@ -182,6 +182,17 @@ def start_latest_quotes(spark: SparkSession, records: DataFrame, table: str, roo
             .start())
 
 
+def rows_dropped_as_late(query: StreamingQuery) -> int:
+    """Ticks a stateful query dropped for arriving after the watermark passed
+    their window, summed over the progress reports the query still holds.
+
+    Late ticks still reach the tick table; only the candles ignore them.
+    """
+    return sum(op.get("numRowsDroppedByWatermark", 0)
+               for progress in query.recentProgress
+               for op in progress.get("stateOperators", []))
+
+
 def await_queries(queries: Sequence[StreamingQuery], poll_seconds: float = 0.5) -> None:
     """Wait until every query has stopped; if one fails, stop the rest and raise."""
     while True:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from candlewick.operators.ingest import message_ticks
 from candlewick.streaming.jobs import (
     await_queries,
+    rows_dropped_as_late,
     run_pipeline,
     start_candle_stream,
     start_quote_ingest,
@@ -75,9 +76,7 @@ def test_closed_candles_and_late_ticks(spark):
     rows = [tuple(r) for r in spark.read.parquet(f"{out}/candles")
             .select(F.date_format("window_start", "HH:mm"), "open", "high", "low", "close").collect()]
     assert rows == [("00:00", 3.0, 9.0, 3.0, 9.0)]
-    dropped = sum(p["stateOperators"][0]["numRowsDroppedByWatermark"]
-                  for p in query.recentProgress if p["stateOperators"])
-    assert dropped == 1
+    assert rows_dropped_as_late(query) == 1
     with open(f"{out}/chk/candles/offsets/0") as offsets:
         assert "RocksDBStateStoreProvider" in offsets.read()
 
