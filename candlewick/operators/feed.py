@@ -8,6 +8,8 @@ partition, however many records it has.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,11 +36,43 @@ def max_before(df: DataFrame, group: str, order: str, value: str, block: Column,
     blocked = blocked.withColumn("_within", F.max(value).over(within))
     summary = blocked.groupBy(group, "_block").agg(F.max(value).alias("_block_max"))
     earlier = Window.partitionBy(group).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    prior = summary.select(group, "_block",
+    prior = summary.select(F.col(group).alias("_group"), F.col("_block").alias("_prior_block"),
                            F.max("_block_max").over(earlier).alias("_prior"))
-    return (blocked.join(prior, [group, "_block"])
-                   .withColumn(out, F.greatest("_within", "_prior"))
-                   .drop("_block", "_within", "_prior"))
+    joined = blocked.join(prior, blocked[group].eqNullSafe(prior["_group"])
+                          & (blocked["_block"] == prior["_prior_block"]))
+    return (joined.withColumn(out, F.greatest("_within", "_prior"))
+                  .drop("_block", "_within", "_prior", "_group", "_prior_block"))
+
+
+def previous_values(df: DataFrame, group: str, order: Sequence[str], values: Sequence[str],
+                    block: Column, prefix: str = "previous_") -> DataFrame:
+    """Add ``prefix + c`` for every ``c`` in ``values`` and ``order``: that
+    column of the previous row of the group by ``order`` (null for a first row).
+
+    ``block`` must be non-decreasing in ``order`` within a group. Rows are
+    ordered within (group, block); a block's first row takes the last row
+    of the group's nearest earlier block, found from a summary with one row
+    per block. A group holding a large share of all rows is spread over its
+    blocks, never gathered in one task. Rows tied on the whole ``order``
+    must be equal for the result to be deterministic.
+    """
+    carry = [*values, *[c for c in order if c not in values]]
+    blocked = df.withColumn("_block", block)
+    within = Window.partitionBy(group, "_block").orderBy(*order)
+    scanned = blocked.withColumn("_pos", F.row_number().over(within)).withColumns(
+        {f"_lag_{c}": F.lag(c).over(within) for c in carry})
+    last = (blocked.groupBy(group, "_block")
+                   .agg(F.max_by(F.struct(*carry), F.struct(*order)).alias("_last")))
+    earlier = Window.partitionBy(group).orderBy("_block")
+    carried = last.select(F.col(group).alias("_group"), F.col("_block").alias("_carried_block"),
+                          F.lag("_last").over(earlier).alias("_carried"))
+    joined = scanned.join(carried, scanned[group].eqNullSafe(carried["_group"])
+                          & (scanned["_block"] == carried["_carried_block"]))
+    first = F.col("_pos") == 1
+    return (joined.withColumns({f"{prefix}{c}": F.when(first, F.col("_carried")[c])
+                                .otherwise(F.col(f"_lag_{c}")) for c in carry})
+                  .drop("_block", "_pos", "_group", "_carried_block", "_carried",
+                        *[f"_lag_{c}" for c in carry]))
 
 
 def _timed_records(records: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.labels import display_label, utc_midnight
 from candlewick.operators.candles import label_direction, ohlc
+from candlewick.operators.feed import previous_values
 from candlewick.operators.latest import latest_by
 from candlewick.operators.selection import (
     filter_minute,
@@ -372,3 +373,41 @@ FROM (SELECT *, row_number() OVER (PARTITION BY name, epoch_us(timestamp) // 864
       FROM market_ticks WHERE timestamp IS NOT NULL) r
 WHERE rn = 1
 """
+
+
+# --- rank movements ---------------------------------------------------------------
+
+#: Width of a block of the per-asset tick scan.
+RANK_BLOCK_SECONDS = 3_600
+
+
+def rank_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ticks at which an asset's listing rank differs from its previous tick's.
+
+    Ticks need a name and a timestamp and are ordered per name by
+    (timestamp, seq); both ranks must be known. ``move`` is positive when
+    the asset climbed (previous rank minus new rank). The previous tick
+    comes from a blocked scan (hour blocks per name), so an asset quoted
+    far more often than the rest is scanned by many tasks.
+    """
+    t = (ticks(spark, data_dir).where(F.col("name").isNotNull() & F.col("timestamp").isNotNull())
+         .select("name", "timestamp", "seq", "place"))
+    block = F.floor(F.unix_micros("timestamp") / F.lit(RANK_BLOCK_SECONDS * 1_000_000))
+    scanned = previous_values(t, "name", TICK_ORDER, ["place"], block)
+    return (scanned.where(F.col("place").isNotNull() & F.col("previous_place").isNotNull()
+                          & (F.col("place") != F.col("previous_place")))
+                   .select("name", "timestamp", "seq", "place", "previous_place",
+                           "previous_timestamp",
+                           (F.col("previous_place") - F.col("place")).alias("move")))
+
+
+#: Rank differs from the previous tick's rank, per name by (timestamp, seq).
+RANK_CHANGES_SQL = """
+SELECT name, timestamp, seq, place, previous_place, previous_timestamp,
+       previous_place - place AS move
+FROM (SELECT name, timestamp, seq, place,
+             lag(place) OVER w AS previous_place, lag(timestamp) OVER w AS previous_timestamp
+      FROM market_ticks WHERE name IS NOT NULL AND timestamp IS NOT NULL
+      WINDOW w AS (PARTITION BY name ORDER BY timestamp, seq)) r
+WHERE place IS NOT NULL AND previous_place IS NOT NULL AND place <> previous_place
+"""
