@@ -1,7 +1,8 @@
 """Filters and orderings used by the dashboard questions.
 
 Filters compare bare columns with literals so Catalyst pushes them into the
-Parquet scan; orderings spell out where nulls go, following the SQL
+Parquet scan, and on tables laid out by UTC day they also name the days, so
+only those partitions are listed and read; orderings spell out where nulls go, following the SQL
 convention of the dashboards (nulls last ascending, first descending).
 """
 
@@ -24,22 +25,44 @@ def filter_names(df: DataFrame, names: Sequence[str] | None, column: str = "name
     return df.where(F.col(column).isin(list(names)))
 
 
+#: Partition column of tables laid out by UTC calendar day.
+DAY_PARTITION = "day"
+
+
+def _utc_date(instant: dt.datetime) -> dt.date:
+    """The UTC calendar date of an instant; a naive instant is taken as UTC."""
+    if instant.tzinfo is None:
+        return instant.date()
+    return instant.astimezone(dt.timezone.utc).date()
+
+
+def _days(df: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
+    """Add the day-partition predicate implied by a time range, when the
+    table is laid out by UTC day: only those partitions are read."""
+    if DAY_PARTITION not in df.columns:
+        return df
+    day = F.col(DAY_PARTITION)
+    return df.where((day >= F.lit(_utc_date(first))) & (day <= F.lit(_utc_date(last))))
+
+
 def filter_at(df: DataFrame, instant: dt.datetime, column: str = "timestamp") -> DataFrame:
     """Rows stamped exactly at ``instant``."""
-    return df.where(F.col(column) == F.lit(instant))
+    return _days(df, instant, instant).where(F.col(column) == F.lit(instant))
 
 
 def filter_minute(df: DataFrame, minute: dt.datetime, column: str = "timestamp") -> DataFrame:
     """Rows in the half-open minute ``[minute, minute + 1 minute)``."""
     start = minute.replace(second=0, microsecond=0)
     end = start + dt.timedelta(minutes=1)
-    return df.where((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end)))
+    return (_days(df, start, end - dt.timedelta(microseconds=1))
+            .where((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end))))
 
 
 def filter_between(df: DataFrame, start: dt.datetime, end: dt.datetime,
                    column: str = "timestamp") -> DataFrame:
     """Rows with ``start <= column <= end``, both ends inclusive."""
-    return df.where((F.col(column) >= F.lit(start)) & (F.col(column) <= F.lit(end)))
+    return (_days(df, start, end)
+            .where((F.col(column) >= F.lit(start)) & (F.col(column) <= F.lit(end))))
 
 
 def filter_year_to_date(df: DataFrame, as_of: dt.datetime, column: str = "timestamp") -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 QUOTE_MESSAGES = "quote_messages"
 MARKET_TICKS = "market_ticks"
@@ -32,6 +33,21 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def write_by_day(df: DataFrame, path: str, time_column: str = "timestamp") -> None:
+    """Write ``df`` as Parquet partitioned by the UTC day of ``time_column``.
+
+    Each day becomes one ``day=yyyy-MM-dd`` folder; the time filters of the
+    dashboard jobs then read only the days they ask for. Rows are range
+    partitioned by (day, time) before the write: each task writes a
+    contiguous stretch of time, so a day gets few files, and a crowded day is
+    split over several tasks instead of landing on one. The folder must not
+    exist yet.
+    """
+    dated = df.withColumn("day", F.to_date(F.col(time_column)))
+    (dated.repartitionByRange("day", time_column).sortWithinPartitions("day", time_column)
+          .write.mode("errorifexists").partitionBy("day").parquet(path))
+
+
 def table_exists(spark: SparkSession, name: str) -> bool:
     return spark.catalog.tableExists(name)
 

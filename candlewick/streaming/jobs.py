@@ -14,6 +14,7 @@ from collections.abc import Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from candlewick.operators.candles import ohlc
@@ -39,18 +40,23 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str):
 
 def start_quote_ingest(records: DataFrame, tick_path: str, reject_path: str,
                        checkpoint_root: str, trigger: dict | None = None,
-                       compat: bool = False) -> list[StreamingQuery]:
+                       compat: bool = False, by_day: bool = False) -> list[StreamingQuery]:
     """Start the ingest: typed ticks appended to ``tick_path``, undecodable
     records and fields to ``reject_path``.
 
     The file sinks add files next to existing ones and never overwrite; an
-    existing tick folder is simply extended.
+    existing tick folder is simply extended. With ``by_day`` the ticks are
+    laid out in ``day=`` folders by the UTC day of their time, which the
+    time filters of the dashboard jobs use to read only the days they need.
     """
     ticks = message_ticks(records, compat=compat)
     rejects = message_rejects(records)
+    tick_writer = _writer(ticks.withColumn("day", F.to_date("timestamp")) if by_day else ticks,
+                          f"{checkpoint_root}/ticks", trigger, f"ticks-{_tag(checkpoint_root)}")
+    if by_day:
+        tick_writer = tick_writer.partitionBy("day")
     return [
-        _writer(ticks, f"{checkpoint_root}/ticks", trigger, f"ticks-{_tag(checkpoint_root)}")
-        .format("parquet").option("path", tick_path).outputMode("append").start(),
+        tick_writer.format("parquet").option("path", tick_path).outputMode("append").start(),
         _writer(rejects, f"{checkpoint_root}/rejects", trigger, f"rejects-{_tag(checkpoint_root)}")
         .format("parquet").option("path", reject_path).outputMode("append").start(),
     ]

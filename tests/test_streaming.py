@@ -150,3 +150,16 @@ def test_pipeline_runs_ingest_and_candles_together(spark):
     candles = [tuple(r) for r in spark.read.parquet(f"{out}/candles")
                .select(F.date_format("window_start", "HH:mm"), "open", "close").collect()]
     assert candles == [("00:00", 3.0, 9.0)]
+
+
+def test_ingest_can_lay_ticks_out_by_day(spark):
+    folder = tempfile.mkdtemp(prefix="records-")
+    _split_records(os.path.join(data_dir("sf0.01"), "quote_messages.parquet"), folder, 2)
+    out = tempfile.mkdtemp(prefix="by-day-")
+    queries = start_quote_ingest(read_record_files(spark, folder), f"{out}/ticks",
+                                 f"{out}/rejects", f"{out}/chk", trigger=UNTIL_CAUGHT_UP,
+                                 by_day=True)
+    await_queries(queries)
+    assert any(name.startswith("day=") for name in os.listdir(f"{out}/ticks"))
+    streamed = sorted(tuple(r) for r in spark.read.parquet(f"{out}/ticks").drop("day").collect())
+    assert streamed == _batch_ticks(spark)
