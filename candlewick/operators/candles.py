@@ -12,12 +12,40 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from candlewick.functions.labels import direction
 
 
+#: Integer types that fit in a signed 64-bit tie-break.
+_INTEGRAL = {"tinyint", "smallint", "int", "bigint"}
+#: Spacing of whole microseconds in the packed key; above every shifted tie-break.
+_TIE_SPAN = "100000000000000000000"
+#: Shift that makes every signed 64-bit tie-break non-negative.
+_TIE_SHIFT = "9223372036854775808"
+
+
+def ordering_key(df: DataFrame, order: Sequence[str]) -> Column:
+    """One sortable value that orders rows like the tuple ``order``.
+
+    For (timestamp, integer) the pair is packed exactly into one
+    ``DECIMAL(38,0)``: microseconds times 10**20 plus the tie-break shifted
+    to be non-negative (a null tie-break sorts first, as in a struct). With
+    a scalar key ``min_by``/``max_by`` over a double run as hash aggregates;
+    a struct key forces a sort of every input split. Other tuples fall back
+    to the struct.
+    """
+    types = dict(df.dtypes)
+    if len(order) == 2 and types.get(order[0]) == "timestamp" and types.get(order[1]) in _INTEGRAL:
+        micros = F.unix_micros(order[0]).cast("decimal(18,0)")
+        tie = F.coalesce(F.col(order[1]).cast("decimal(20,0)")
+                         + F.lit(_TIE_SHIFT).cast("decimal(20,0)"),
+                         F.lit(-1).cast("decimal(20,0)"))
+        return micros * F.lit(_TIE_SPAN).cast("decimal(21,0)") + tie
+    return F.struct(*[F.col(c) for c in order])
+
+
 def ohlc(ticks: DataFrame, duration: str = "3 minutes",
          order: Sequence[str] = ("timestamp", "seq"), start_time: str | None = None,
          key: str = "name", time: str = "timestamp", price: str = "price") -> DataFrame:
@@ -28,7 +56,7 @@ def ohlc(ticks: DataFrame, duration: str = "3 minutes",
     extreme non-null prices; all four are null when no tick has a price. A
     null key forms its own group.
     """
-    rank = F.when(F.col(price).isNotNull(), F.struct(*[F.col(c) for c in order]))
+    rank = F.when(F.col(price).isNotNull(), ordering_key(ticks, order))
     window = (F.window(time, duration, startTime=start_time) if start_time
               else F.window(time, duration))
     return (ticks

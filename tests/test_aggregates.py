@@ -1,12 +1,14 @@
 """Quantile sketch bounds, dashboard orderings and candle laws."""
 
+import datetime as dt
 import math
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
 
-from candlewick.operators.candles import ohlc
+from candlewick.operators.candles import ohlc, ordering_key
 from candlewick.plans import daily, ticks
 from tests.conftest import data_dir
 
@@ -81,3 +83,22 @@ def test_ties_broken_by_seq(spark):
         "seq", F.to_timestamp("ts").alias("timestamp"), "name", "price")
     got = {r.name: (r.open, r.high, r.low, r.close) for r in ohlc(df).collect()}
     assert got == {"A": (5.0, 7.0, 5.0, 7.0), "B": (None, None, None, None)}
+
+
+def test_packed_ordering_key_orders_like_the_tuple(spark):
+    rng = random.Random(5)
+    base = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+    extremes = [-(2 ** 63), 2 ** 63 - 1, 0, -1, None]
+    rows = [(base + dt.timedelta(microseconds=rng.choice([0, 1, 2, 10 ** 9])),
+             rng.choice(extremes + [rng.randint(-10 ** 12, 10 ** 12)])) for _ in range(300)]
+    rows.append((dt.datetime(1960, 1, 1, tzinfo=dt.timezone.utc), 5))
+    df = spark.createDataFrame(rows, "timestamp timestamp, seq bigint")
+    by_key = [(r.timestamp, r.seq) for r in
+              df.orderBy(ordering_key(df, ["timestamp", "seq"])).collect()]
+    by_tuple = [(r.timestamp, r.seq) for r in df.orderBy("timestamp", "seq").collect()]
+    assert by_key == by_tuple
+
+
+def test_tick_candles_plan_as_hash_aggregates(spark):
+    plan = ticks.ohlc_candles(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert "HashAggregate" in plan and "SortAggregate" not in plan
