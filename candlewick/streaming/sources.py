@@ -9,16 +9,21 @@ from candlewick.schemas import MESSAGE_RECORD
 
 
 def read_kafka_records(spark: SparkSession, servers: str, topic: str,
-                       starting_offsets: str = "earliest") -> DataFrame:
+                       starting_offsets: str = "earliest",
+                       max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to a Kafka topic; columns renamed to the record table's names.
 
-    Needs the Spark Kafka connector on the classpath.
+    ``max_offsets_per_trigger`` bounds a micro-batch, so a backlog is worked
+    off in batches of known size instead of one huge first batch. Needs the
+    Spark Kafka connector on the classpath.
     """
-    raw = (spark.readStream.format("kafka")
-           .option("kafka.bootstrap.servers", servers)
-           .option("subscribe", topic)
-           .option("startingOffsets", starting_offsets)
-           .load())
+    reader = (spark.readStream.format("kafka")
+              .option("kafka.bootstrap.servers", servers)
+              .option("subscribe", topic)
+              .option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+    raw = reader.load()
     return raw.select(F.col("offset").alias("kafka_offset"),
                       F.col("partition").alias("kafka_partition"),
                       "topic",
