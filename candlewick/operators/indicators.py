@@ -2,9 +2,10 @@
 
 A series is one name's candles with a close, ordered by window start; gaps
 in time are ignored, so "previous" means the previous candle of the series.
-The window functions partition by name: a name's series has one row per
-candle, so its length is bounded by the time span covered (one row per
-3 minutes), not by the number of ticks behind the candles.
+No window runs over a whole series: a series is cut into time blocks, and
+rolling windows run per block over the block's rows plus a halo copy of
+the rows just before it, while the EMA recurrence carries one value per
+block. The result equals the whole-series definition exactly.
 """
 
 from __future__ import annotations
@@ -17,46 +18,99 @@ from pyspark.sql import functions as F
 from candlewick.session import materialize
 
 
-def close_series(candles: DataFrame) -> DataFrame:
-    return candles.where(F.col("close").isNotNull()).select("name", "window_start", "close")
+#: Most candles of one series in one block of the blocked scans.
+MAX_BLOCK_ROWS = 4096
 
 
-def _series_window() -> Window:
-    return Window.partitionBy("name").orderBy("window_start")
+def close_series(candles: DataFrame) -> DataFrame:
+    return candles.where(F.col("close").isNotNull()).select("name", "window_start", "close")
 
 
-def moving_average(candles: DataFrame, n: int = 20) -> DataFrame:
+def blocked_series(candles: DataFrame, block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
+    """The close series with ``_block``: time blocks of at most ``block_rows``
+    candles, measured in the candles' own width."""
+    width = F.unix_micros("window_end") - F.unix_micros("window_start")
+    block = F.floor(F.unix_micros("window_start") / (width * F.lit(block_rows)))
+    return (candles.where(F.col("close").isNotNull())
+                   .select("name", "window_start", "close", block.alias("_block")))
+
+
+def with_halo(blocked: DataFrame, rows: int, group: str = "name",
+              order: str = "window_start") -> DataFrame:
+    """Add to every block of ``blocked`` a copy of the ``rows`` rows that
+    precede it in its group, flagged ``_halo``.
+
+    A window of up to ``rows + 1`` rows ending at any real row then lies
+    inside that row's (group, block), so it can run per block instead of
+    per whole series. The copies come from each block's last ``rows`` rows
+    (a per-block top-k), ordered along the group: that tail table is about
+    ``rows / block size`` of the series. The input is read twice (rows and
+    tails), so it is materialized once first.
+    """
+    if rows <= 0:
+        return blocked.withColumn("_halo", F.lit(False))
+    blocked = materialize(blocked)
+    real = blocked.withColumn("_halo", F.lit(False))
+    columns = [c for c in blocked.columns if c not in (group, "_block")]
+    latest_first = Window.partitionBy(group, "_block").orderBy(F.desc(order))
+    tails = (blocked.withColumn("_r", F.row_number().over(latest_first))
+                    .where(F.col("_r") <= rows).drop("_r"))
+    along = Window.partitionBy(group).orderBy("_block", order)
+    before = F.collect_list(F.struct(*columns)).over(along.rowsBetween(-rows, -1))
+    previous_block = F.lag("_block").over(along)
+    firsts = (tails.select(group, "_block", before.alias("_before"),
+                           previous_block.alias("_previous_block"))
+                   .where(F.col("_previous_block").isNull()
+                          | (F.col("_previous_block") != F.col("_block"))))
+    copies = (firsts.select(group, "_block", F.explode("_before").alias("_row"))
+                    .select(group, "_block", *[F.col(f"_row.{c}").alias(c) for c in columns],
+                            F.lit(True).alias("_halo")))
+    return real.unionByName(copies)
+
+
+def _block_window() -> Window:
+    return Window.partitionBy("name", "_block").orderBy("window_start")
+
+
+def moving_average(candles: DataFrame, n: int = 20,
+                   block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Mean close of each candle and the ``n - 1`` before it; null until ``n`` exist."""
-    frame = _series_window().rowsBetween(-(n - 1), Window.currentRow)
+    frame = _block_window().rowsBetween(-(n - 1), Window.currentRow)
     ma = F.when(F.count("close").over(frame) == n, F.avg("close").over(frame))
-    return close_series(candles).withColumn("ma", ma)
+    padded = with_halo(blocked_series(candles, block_rows), n - 1)
+    return (padded.withColumn("ma", ma).where(~F.col("_halo"))
+                  .select("name", "window_start", "close", "ma"))
 
 
-def bollinger(candles: DataFrame, n: int = 20, k: float = 2.0) -> DataFrame:
+def bollinger(candles: DataFrame, n: int = 20, k: float = 2.0,
+              block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """Moving mean of ``n`` closes plus and minus ``k`` population deviations."""
-    frame = _series_window().rowsBetween(-(n - 1), Window.currentRow)
+    frame = _block_window().rowsBetween(-(n - 1), Window.currentRow)
     full = F.count("close").over(frame) == n
-    s = close_series(candles).select(
-        "name", "window_start",
-        F.when(full, F.avg("close").over(frame)).alias("middle"),
-        F.when(full, F.stddev_pop("close").over(frame)).alias("sd"))
+    s = (with_halo(blocked_series(candles, block_rows), n - 1)
+         .select("name", "window_start", "_halo",
+                 F.when(full, F.avg("close").over(frame)).alias("middle"),
+                 F.when(full, F.stddev_pop("close").over(frame)).alias("sd"))
+         .where(~F.col("_halo")))
     return s.select("name", "window_start", "middle",
                     (F.col("middle") + F.lit(k) * F.col("sd")).alias("upper"),
                     (F.col("middle") - F.lit(k) * F.col("sd")).alias("lower"))
 
 
-def relative_strength(candles: DataFrame, n: int = 14) -> DataFrame:
+def relative_strength(candles: DataFrame, n: int = 14,
+                      block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """RSI from simple means of the last ``n`` gains and losses between closes."""
-    w = _series_window()
+    w = _block_window()
     d = F.col("close") - F.lag("close").over(w)
     frame = w.rowsBetween(-(n - 1), Window.currentRow)
     full = F.count("d").over(frame) == n
-    s = (close_series(candles).withColumn("d", d)
+    s = (with_halo(blocked_series(candles, block_rows), n).withColumn("d", d)
          .withColumn("gain", F.greatest(F.col("d"), F.lit(0.0)))
          .withColumn("loss", F.greatest(-F.col("d"), F.lit(0.0)))
-         .select("name", "window_start",
+         .select("name", "window_start", "_halo",
                  F.when(full, F.avg("gain").over(frame)).alias("avg_gain"),
-                 F.when(full, F.avg("loss").over(frame)).alias("avg_loss")))
+                 F.when(full, F.avg("loss").over(frame)).alias("avg_loss"))
+         .where(~F.col("_halo")).drop("_halo"))
     rsi = (F.when(F.col("avg_loss") > 0,
                   F.lit(100.0) - F.lit(100.0) / (F.lit(1.0) + F.col("avg_gain") / F.col("avg_loss")))
             .when(F.col("avg_gain") > 0, F.lit(100.0)))
@@ -65,8 +119,6 @@ def relative_strength(candles: DataFrame, n: int = 14) -> DataFrame:
 
 #: Largest power of ``1 / (1 - alpha)`` a block may reach (e**600 < 1e261).
 MAX_BLOCK_EXPONENT = 600.0
-#: Most candles of one series in one block of the EMA scan.
-MAX_BLOCK_ROWS = 4096
 
 
 def exponential_average(candles: DataFrame, n: int = 20,
