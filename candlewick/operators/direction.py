@@ -9,9 +9,8 @@ closes higher. ``fit_direction_model`` trains a logistic regression with
 Spark MLlib, whose optimizer aggregates gradients across the cluster, and
 ``predict_direction`` scores any feature table with the fitted model.
 
-The window functions partition by (grain, name): a series has one row per
-period, so its length is bounded by the calendar span divided by the period
-width, not by the number of ticks behind the bars.
+The windows run per time block of a series, with a copy of the bars just
+before each block, so no task holds a whole series.
 """
 
 from __future__ import annotations
@@ -25,34 +24,52 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from candlewick.operators.feed import previous_values
+from candlewick.operators.indicators import with_halo
+
 #: Feature columns, in the order the model sees them.
 FEATURES = ["intraday", "ret_1", "ret_2", "ret_3", "ma_gap_5", "ma_gap_20", "volatility_10",
             "rsi_14", "bollinger_20", "volume_change"]
 
 SERIES_KEYS = ["grain", "name"]
+#: Rows of history every feature window needs at most (the 20-bar windows).
+HISTORY_ROWS = 20
+#: Most bars of one series in one block of the feature windows.
+MAX_BLOCK_ROWS = 4096
 
 
 def _ratio_minus_one(num: Column, den: Column) -> Column:
     return F.try_divide(num, den) - F.lit(1.0)
 
 
-def direction_features(bars: DataFrame) -> DataFrame:
-    """Features and label for every bar of ``(grain, name, period_start, close, volume)``.
+def direction_features(bars: DataFrame, block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
+    """Features and label for every bar of
+    ``(grain, name, period_start, period_end, close, volume)``.
 
     Bars with a null close or period are not part of a series. A bar's
     first features need one earlier bar; missing history (the first bars
     of a series) and undefined ratios count as neutral (0). ``rises`` is null
     for the last bar of a series, whose next close is not known yet.
+
+    No window spans a whole series: each series is cut into time blocks of
+    at most ``block_rows`` bars, every block gets a copy of the bars just
+    before it (enough for the longest window), and the next close for the
+    label comes from a blocked scan in reverse time order.
     """
     series = bars.where(F.col("close").isNotNull() & F.col("period_start").isNotNull())
-    w = Window.partitionBy(*SERIES_KEYS).orderBy("period_start")
+    width = F.unix_micros("period_end") - F.unix_micros("period_start")
+    keyed = series.select(
+        F.struct(*SERIES_KEYS).alias("_series"), *SERIES_KEYS, "period_start", "close", "volume",
+        F.floor(F.unix_micros("period_start") / (width * F.lit(block_rows))).alias("_block"))
+    padded = with_halo(keyed, HISTORY_ROWS, group="_series", order="period_start")
+    w = Window.partitionBy("_series", "_block").orderBy("period_start")
 
     def trailing(n: int) -> Window:
         return w.rowsBetween(-(n - 1), Window.currentRow)
 
     prev = [F.lag("close", k).over(w) for k in (1, 2, 3)]
-    step = series.select(
-        *SERIES_KEYS, "period_start", "close", "volume",
+    step = padded.select(
+        "_series", "_block", "_halo", *SERIES_KEYS, "period_start", "close", "volume",
         _ratio_minus_one(F.col("close"), prev[0]).alias("ret_1"),
         _ratio_minus_one(prev[0], prev[1]).alias("ret_2"),
         _ratio_minus_one(prev[1], prev[2]).alias("ret_3"),
@@ -60,8 +77,7 @@ def direction_features(bars: DataFrame) -> DataFrame:
         _ratio_minus_one(F.col("close"), F.avg("close").over(trailing(20))).alias("ma_gap_20"),
         F.try_divide(F.col("close") - F.avg("close").over(trailing(20)),
                      F.lit(2.0) * F.stddev_pop("close").over(trailing(20))).alias("bollinger_20"),
-        F.log(F.try_divide(F.col("volume"), F.lag("volume").over(w))).alias("volume_change"),
-        (F.lead("close").over(w) > F.col("close")).alias("rises"))
+        F.log(F.try_divide(F.col("volume"), F.lag("volume").over(w))).alias("volume_change"))
     moves = step.select(
         "*",
         F.greatest(F.col("ret_1"), F.lit(0.0)).alias("_gain"),
@@ -69,14 +85,20 @@ def direction_features(bars: DataFrame) -> DataFrame:
     gains = F.avg("_gain").over(trailing(14))
     losses = F.avg("_loss").over(trailing(14))
     rsi = F.when(gains + losses > 0, F.try_divide(gains, gains + losses) - F.lit(0.5))
-    out = moves.select(
+    out = (moves.select(
         "*",
         F.stddev_pop("ret_1").over(trailing(10)).alias("volatility_10"),
         rsi.alias("rsi_14"),
         (F.col("grain") != F.lit("1 day")).cast("double").alias("intraday"))
+        .where(~F.col("_halo")))
+    backwards = (out.withColumnRenamed("_block", "_period_block")
+                    .withColumn("_rev", -F.unix_micros("period_start")))
+    labelled = previous_values(backwards, "_series", ["_rev"], ["close"],
+                               -F.col("_period_block"), prefix="_next_")
     neutral = {c: F.coalesce(F.nanvl(F.col(c), F.lit(0.0)), F.lit(0.0)) for c in FEATURES}
-    return (out.withColumns(neutral)
-               .select(*SERIES_KEYS, "period_start", "close", *FEATURES, "rises"))
+    return (labelled.withColumn("rises", F.col("_next_close") > F.col("close"))
+                    .withColumns(neutral)
+                    .select(*SERIES_KEYS, "period_start", "close", *FEATURES, "rises"))
 
 
 def time_cutoffs(features: DataFrame, train_fraction: float = 0.8) -> DataFrame:

@@ -45,6 +45,7 @@ def daily_bars(daily: DataFrame) -> DataFrame:
     picked = (rows.groupBy("name", utc_midnight("timestamp").alias("period_start"))
                   .agg(F.max_by(F.struct("price", "volume"), preference).alias("_bar")))
     return picked.select(F.lit(DAILY_GRAIN).alias("grain"), "name", "period_start",
+                         (F.col("period_start") + F.expr("INTERVAL 1 DAY")).alias("period_end"),
                          F.col("_bar.price").alias("close"), F.col("_bar.volume").alias("volume"))
 
 
@@ -61,7 +62,7 @@ def tick_bars(ticks: DataFrame, width: str = INTRADAY_GRAIN) -> DataFrame:
                   .agg(F.max_by(F.struct("price", "volume"), F.struct("timestamp", "seq"))
                         .alias("_bar")))
     return last.select(F.lit(width).alias("grain"), "name",
-                       F.col("_w.start").alias("period_start"),
+                       F.col("_w.start").alias("period_start"), F.col("_w.end").alias("period_end"),
                        F.col("_bar.price").alias("close"), F.col("_bar.volume").alias("volume"))
 
 

@@ -23,7 +23,8 @@ from candlewick.operators.direction import (
 from candlewick.plans.model import daily_bars, price_direction_model, tick_bars
 from tests.conftest import data_dir
 
-BAR_SCHEMA = "grain string, name string, period_start timestamp, close double, volume double"
+BAR_SCHEMA = ("grain string, name string, period_start timestamp, period_end timestamp, "
+              "close double, volume double")
 START = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -43,23 +44,23 @@ def alternating_bars(names=6, periods=240, seed=7):
             for t in range(periods):
                 sign = 1 if t % 2 == 0 else -1
                 close *= 1 + sign * rng.uniform(0.002, 0.03)
-                rows.append((grain, f"asset-{n}", START + t * step, close,
-                             rng.uniform(1e5, 1e6)))
+                rows.append((grain, f"asset-{n}", START + t * step, START + (t + 1) * step,
+                             close, rng.uniform(1e5, 1e6)))
     return rows
 
 
 def odd_bars():
     """A lone bar, a bar without a close, a zero volume and a flat series."""
-    t = [START + dt.timedelta(days=i) for i in range(4)]
+    t = [START + dt.timedelta(days=i) for i in range(5)]
     return [
-        ("1 day", "lonely", t[0], 5.0, 10.0),
-        ("1 day", "gappy", t[0], 5.0, 10.0),
-        ("1 day", "gappy", t[1], None, 10.0),
-        ("1 day", "gappy", t[2], 6.0, 0.0),
-        ("1 day", "gappy", t[3], 5.5, 20.0),
-        ("1 day", "flat", t[0], 2.0, None),
-        ("1 day", "flat", t[1], 2.0, None),
-        ("1 day", "flat", t[2], 2.0, None),
+        ("1 day", "lonely", t[0], t[1], 5.0, 10.0),
+        ("1 day", "gappy", t[0], t[1], 5.0, 10.0),
+        ("1 day", "gappy", t[1], t[2], None, 10.0),
+        ("1 day", "gappy", t[2], t[3], 6.0, 0.0),
+        ("1 day", "gappy", t[3], t[4], 5.5, 20.0),
+        ("1 day", "flat", t[0], t[1], 2.0, None),
+        ("1 day", "flat", t[1], t[2], 2.0, None),
+        ("1 day", "flat", t[2], t[3], 2.0, None),
     ]
 
 
@@ -136,3 +137,17 @@ def test_job_scores_every_bar(spark):
     assert scored.where(F.col("probability_up").isNull()).count() == 0
     splits = {r["split"] for r in scored.select("split").distinct().collect()}
     assert splits == {"train", "test"}
+
+
+@pytest.mark.parametrize("block_rows", [1, 3, 50])
+def test_blocked_features_equal_whole_series_features(spark, block_rows):
+    df = spark.createDataFrame(alternating_bars(names=2, periods=60) + odd_bars(), BAR_SCHEMA)
+    whole = {(r["grain"], r["name"], r["period_start"]): r
+             for r in direction_features(df).collect()}
+    blocked = direction_features(df, block_rows).collect()
+    assert len(blocked) == len(whole)
+    for r in blocked:
+        w = whole[(r["grain"], r["name"], r["period_start"])]
+        assert r["rises"] == w["rises"]
+        for f in FEATURES:
+            assert math.isclose(r[f], w[f], rel_tol=1e-9, abs_tol=1e-12), f
