@@ -8,7 +8,6 @@ audit the feed itself: late deliveries, collector outages and duplicates.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from candlewick.operators.candles import ohlc
 from candlewick.operators.feed import (
