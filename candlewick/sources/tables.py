@@ -87,6 +87,16 @@ def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> s
     return location
 
 
+def remove_folder(spark: SparkSession, location: str) -> None:
+    """Delete a folder through the cluster's file system (local, HDFS, S3...).
+
+    Only for folders the caller wrote itself in the same run.
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def drop_table(spark: SparkSession, name: str) -> None:
     """Drop a catalog table if it exists (its files are kept)."""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(name)}")

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlewick.operators.candles import ohlc
 from candlewick.operators.ingest import message_rejects, message_ticks
 from candlewick.operators.latest import latest_by
-from candlewick.sources.tables import replace_table, write_jdbc
+from candlewick.sources.tables import remove_folder, replace_table, write_jdbc
 
 #: Decoded ticks are ordered by payload time, then by their place in the feed.
 FEED_ORDER = ("timestamp", "kafka_partition", "kafka_offset", "pos")
@@ -163,29 +163,45 @@ def run_pipeline(records: DataFrame, root: str, trigger: dict | None = None,
     return queries
 
 
+#: Versions of the latest-quote table a running query keeps on storage.
+KEPT_VERSIONS = 2
+
+
 def merge_latest(spark: SparkSession, batch: DataFrame, table: str, root: str,
-                 order: Sequence[str] = FEED_ORDER) -> None:
+                 order: Sequence[str] = FEED_ORDER) -> str:
     """Fold one micro-batch of ticks into the latest-quote table.
 
     The new table is the latest row per name over the stored rows and the
     batch, so merging the same batch twice changes nothing. The table has one
     row per name, whatever the feed volume, and is swapped in atomically.
+    Returns the folder of the new version.
     """
     columns = [c for c in batch.columns if c != "name"]
     fresh = latest_by(batch, ["name"], order, columns)
     if spark.catalog.tableExists(table):
         fresh = fresh.unionByName(spark.table(table))
     merged = latest_by(fresh, ["name"], order, columns)
-    replace_table(spark, merged.select("name", *columns), table, root)
+    return replace_table(spark, merged.select("name", *columns), table, root)
 
 
 def start_latest_quotes(spark: SparkSession, records: DataFrame, table: str, root: str,
                         checkpoint_root: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keep ``table`` holding the newest quote per name as records stream in."""
+    """Keep ``table`` holding the newest quote per name as records stream in.
+
+    Each micro-batch publishes a new version of the table; the query deletes
+    the versions it wrote itself once ``KEPT_VERSIONS`` newer ones exist, so
+    a long-running query keeps a bounded number of folders.
+    """
+    written: list[str] = []
+
+    def merge(batch: DataFrame, _epoch: int) -> None:
+        written.append(merge_latest(spark, batch, table, root))
+        while len(written) > KEPT_VERSIONS:
+            remove_folder(spark, written.pop(0))
+
     ticks = message_ticks(records)
     return (_writer(ticks, f"{checkpoint_root}/latest", trigger, f"latest-{_tag(checkpoint_root)}")
-            .foreachBatch(lambda batch, _epoch: merge_latest(spark, batch, table, root))
-            .start())
+            .foreachBatch(merge).start())
 
 
 def rows_dropped_as_late(query: StreamingQuery) -> int:

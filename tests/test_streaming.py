@@ -11,10 +11,12 @@ from pyspark.sql import functions as F
 
 from candlewick.operators.ingest import message_ticks
 from candlewick.streaming.jobs import (
+    KEPT_VERSIONS,
     await_queries,
     rows_dropped_as_late,
     run_pipeline,
     start_candle_stream,
+    start_latest_quotes,
     start_quote_ingest,
     stream_candles,
 )
@@ -163,3 +165,16 @@ def test_ingest_can_lay_ticks_out_by_day(spark):
     assert any(name.startswith("day=") for name in os.listdir(f"{out}/ticks"))
     streamed = sorted(tuple(r) for r in spark.read.parquet(f"{out}/ticks").drop("day").collect())
     assert streamed == _batch_ticks(spark)
+
+
+def test_latest_quotes_keep_a_bounded_number_of_versions(spark):
+    folder = tempfile.mkdtemp(prefix="records-")
+    _split_records(os.path.join(data_dir("sf0.01"), "quote_messages.parquet"), folder, 5)
+    out = tempfile.mkdtemp(prefix="latest-")
+    table = "latest_quotes_versions_test"
+    query = start_latest_quotes(spark, read_record_files(spark, folder, max_files_per_trigger=1),
+                                table, f"{out}/tables", f"{out}/chk", trigger=UNTIL_CAUGHT_UP)
+    await_queries([query])
+    assert len(os.listdir(f"{out}/tables/{table}")) == KEPT_VERSIONS
+    ticks = message_ticks(spark.read.parquet(folder))
+    assert spark.table(table).count() == ticks.select("name").distinct().count()
