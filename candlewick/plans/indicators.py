@@ -11,7 +11,10 @@ from candlewick.operators.indicators import (
     moving_average,
     relative_strength,
 )
+from candlewick.operators.candles import ohlc
 from candlewick.plans.ticks import OHLC_CANDLES_SQL, candles
+from candlewick.session import prepare
+from candlewick.sources.tables import DAILY_QUOTES, read_table
 
 
 def moving_average_close(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
@@ -71,12 +74,12 @@ FROM (SELECT name, window_start,
                    ROWS BETWEEN 13 PRECEDING AND CURRENT ROW)) r
 """
 
-#: 20-candle EMA, alpha = 2 / 21, by recursion along each series.
-EMA_CLOSE_SQL = f"""
+def _ema_sql(series: str) -> str:
+    return f"""
 WITH RECURSIVE s AS (
   SELECT name, window_start, close,
          row_number() OVER (PARTITION BY name ORDER BY window_start) AS k
-  FROM ({_SERIES}) c
+  FROM ({series}) c
 ), e AS (
   SELECT name, window_start, k, close AS ema FROM s WHERE k = 1
   UNION ALL
@@ -87,6 +90,33 @@ SELECT name, window_start, ema FROM e
 """
 
 
+#: 20-candle EMA, alpha = 2 / 21, by recursion along each series.
+EMA_CLOSE_SQL = _ema_sql(_SERIES)
+
+
+def ema_close_daily(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+    """Exponential moving average of daily closes per asset name.
+
+    A day's close is the last priced row of the daily table on that UTC day
+    by (timestamp, seq), so a merged history row or a row stamped during the
+    day settles the close the same way every time. The long-horizon
+    companion of the 3-minute EMA.
+    """
+    prepare(spark)
+    days = ohlc(read_table(spark, data_dir, DAILY_QUOTES), "1 day", order=("timestamp", "seq"))
+    return exponential_average(days, n)
+
+
+#: 20-day EMA of the daily table's closes, by recursion along each series.
+EMA_CLOSE_DAILY_SQL = _ema_sql("""
+SELECT name, window_start, close FROM (
+  SELECT name, to_timestamp((epoch_us(timestamp) // 86400000000) * 86400) AS window_start,
+         arg_max(price, (timestamp, seq)) FILTER (WHERE price IS NOT NULL) AS close
+  FROM daily_quotes WHERE timestamp IS NOT NULL GROUP BY 1, 2) d
+WHERE close IS NOT NULL
+""")
+
+
 def realized_volatility(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily realized volatility of 3-minute log returns per asset name.
 

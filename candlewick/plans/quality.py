@@ -1,5 +1,6 @@
-"""Feed quality: how the live tick feed and the daily table agree, and where
-an asset's live quotes went silent.
+"""Feed quality: how the live tick feed and the daily table agree, where an
+asset's live quotes went silent, and how far dollar stablecoins drift from
+their peg.
 """
 
 from __future__ import annotations
@@ -120,3 +121,41 @@ FROM (SELECT name, timestamp, lag(timestamp) OVER (PARTITION BY name ORDER BY ti
             WHERE timestamp IS NOT NULL AND name IS NOT NULL) t) g
 WHERE gap_start IS NOT NULL AND epoch_us(timestamp) - epoch_us(gap_start) > 90000000
 """
+
+
+#: Symbols of dollar stablecoins start with this text.
+STABLECOIN_PREFIX = "USD"
+#: A stablecoin quote further than this from one dollar is off its peg.
+PEG_BAND = 0.005
+
+
+def stablecoin_peg_deviation(spark: SparkSession, data_dir: str,
+                             band: float = PEG_BAND) -> DataFrame:
+    """How far each dollar stablecoin strays from one dollar, per UTC day.
+
+    Over the priced live ticks of assets whose symbol starts with ``USD``:
+    the number of ticks, the mean and the largest absolute deviation of the
+    price from 1, and the share of ticks outside ``1 +- band``. A plain
+    grouped aggregate, combined on the map side.
+    """
+    prepare(spark)
+    quotes = (read_table(spark, data_dir, MARKET_TICKS)
+              .where(F.col("symbol").startswith(STABLECOIN_PREFIX)
+                     & F.col("timestamp").isNotNull() & F.col("price").isNotNull()))
+    gap = F.abs(F.col("price") - F.lit(1.0))
+    return (quotes.groupBy("name", "symbol", utc_date("timestamp").alias("day"))
+                  .agg(F.count(F.lit(1)).alias("ticks"),
+                       F.avg(gap).alias("mean_deviation"),
+                       F.max(gap).alias("max_deviation"),
+                       F.avg((gap > F.lit(band)).cast("double")).alias("off_peg_share")))
+
+
+#: Per stablecoin and UTC day: deviation of tick prices from one dollar.
+STABLECOIN_PEG_DEVIATION_SQL = """
+SELECT name, symbol, CAST(timezone('UTC', timestamp) AS DATE) AS day, count(*) AS ticks,
+       avg(abs(price - 1)) AS mean_deviation, max(abs(price - 1)) AS max_deviation,
+       avg(CASE WHEN abs(price - 1) > 0.005 THEN 1.0 ELSE 0.0 END) AS off_peg_share
+FROM market_ticks
+WHERE starts_with(symbol, 'USD') AND timestamp IS NOT NULL AND price IS NOT NULL
+GROUP BY ALL
+"""
