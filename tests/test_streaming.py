@@ -10,6 +10,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from candlewick.operators.ingest import message_ticks
+from candlewick.plans.live import live_candle_stream
+from candlewick.plans.messages import message_candles
 from candlewick.streaming.jobs import (
     KEPT_VERSIONS,
     await_queries,
@@ -21,6 +23,7 @@ from candlewick.streaming.jobs import (
     stream_candles,
 )
 from candlewick.streaming.sources import read_record_files
+from tests.compare import assert_same_bag, spark_rows
 from tests.conftest import data_dir
 
 UNTIL_CAUGHT_UP = {"availableNow": True}
@@ -178,3 +181,14 @@ def test_latest_quotes_keep_a_bounded_number_of_versions(spark):
     assert len(os.listdir(f"{out}/tables/{table}")) == KEPT_VERSIONS
     ticks = message_ticks(spark.read.parquet(folder))
     assert spark.table(table).count() == ticks.select("name").distinct().count()
+
+
+def test_closed_stream_candles_equal_batch_candles(spark):
+    folder = data_dir("sf0.01")
+    streamed = live_candle_stream(spark, folder)
+    records = spark.read.parquet(os.path.join(folder, "quote_messages.parquet"))
+    newest = message_ticks(records).agg(F.max("timestamp")).first()[0]
+    watermark = newest - dt.timedelta(seconds=30)
+    closed = message_candles(spark, folder).where(F.col("window_end") <= F.lit(watermark))
+    assert_same_bag(spark_rows(streamed), spark_rows(closed))
+    assert streamed.count() > 0
