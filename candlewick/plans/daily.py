@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.labels import day_label, display_label, minute_label, utc_date
 from candlewick.operators.candles import ohlc
+from candlewick.operators.reshape import group_reduce
 from candlewick.operators.selection import (
     exclude_symbols,
     filter_at,
@@ -202,9 +203,7 @@ MEASURES = ["price", "volume", "top_tier_volume", "market_cap", "percentage_chan
 
 def symbol_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, the mean of every measure and the row count."""
-    return (daily(spark, data_dir).groupBy("symbol")
-            .agg(*[F.avg(m).alias(f"avg_{m}") for m in MEASURES],
-                 F.count(F.lit(1)).alias("rows")))
+    return group_reduce(daily(spark, data_dir), ["symbol"], {m: "mean" for m in MEASURES})
 
 
 #: Mean of every measure per symbol.

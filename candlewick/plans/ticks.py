@@ -18,6 +18,7 @@ from candlewick.functions.labels import display_label, utc_midnight
 from candlewick.operators.candles import label_direction, ohlc
 from candlewick.operators.feed import previous_values
 from candlewick.operators.latest import latest_by
+from candlewick.operators.reshape import pivot_series
 from candlewick.operators.selection import (
     filter_minute,
     filter_names,
@@ -282,9 +283,7 @@ def pivot_prices(spark: SparkSession, data_dir: str,
     chosen = list(names) if names is not None else default_pivot_names(t)
     if len(chosen) != 3:
         raise ValueError("pivot_prices shows exactly three names")
-    wide = (t.where(F.col("timestamp").isNotNull() & F.col("name").isin(chosen))
-             .groupBy("timestamp").pivot("name", chosen)
-             .agg(F.max_by("price", "seq")))
+    wide = pivot_series(t, chosen, "price")
     return wide.toDF("time", *[f"price_{i}" for i in range(1, len(chosen) + 1)])
 
 
