@@ -20,7 +20,9 @@ from candlewick.functions.labels import (
     direction,
     display_label,
     minute_label,
+    parse_time,
     second_label,
+    time_label,
     utc_date,
     utc_midnight,
 )
@@ -29,5 +31,6 @@ __all__ = [
     "compat_amount", "compat_percent", "parse_amount", "parse_bar_date",
     "parse_grouped_number", "parse_percent", "parse_place", "parse_suffixed_volume",
     "split_name", "day_label", "direction", "display_label", "minute_label", "second_label",
+    "time_label", "parse_time",
     "utc_date", "utc_midnight",
 ]

@@ -38,6 +38,22 @@ def second_label(c: Column | str) -> Column:
     return F.date_format(_col(c), "yyyy-MM-dd HH:mm:ss")
 
 
+#: Label formats by grain.
+LABEL_FORMATS = {"day": "yyyy-MM-dd", "minute": "yyyy-MM-dd HH:mm", "second": "yyyy-MM-dd HH:mm:ss"}
+
+
+def time_label(c: Column | str, grain: str) -> Column:
+    """Label of a timestamp at ``day``, ``minute`` or ``second`` grain; finer parts are cut."""
+    if grain not in LABEL_FORMATS:
+        raise ValueError(f"grain must be one of {sorted(LABEL_FORMATS)}, not {grain!r}")
+    return F.date_format(_col(c), LABEL_FORMATS[grain])
+
+
+def parse_time(c: Column | str, pattern: str) -> Column:
+    """Text to a timestamp with a datetime pattern; text that does not fit is null."""
+    return F.try_to_timestamp(_col(c), F.lit(pattern))
+
+
 def display_label(name: Column | str, symbol: Column | str) -> Column:
     """``Bitcoin (BTC)``; null when either part is null."""
     return F.concat(_col(name), F.lit(" ("), _col(symbol), F.lit(")"))

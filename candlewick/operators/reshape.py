@@ -1,4 +1,4 @@
-"""Reshaping long rows: one wide series per time, and grouped reductions.
+"""Reshaping long rows: one wide series per time, grouped reductions, casts.
 
 These are what a chart viewer does to query results (split rows into one
 series per name, or group and reduce), expressed as DataFrame operators so
@@ -46,3 +46,10 @@ def group_reduce(df: DataFrame, keys: Sequence[str], reductions: Mapping[str, st
     if count_rows:
         aggregates.append(F.count(F.lit(1)).alias("rows"))
     return df.groupBy(*keys).agg(*aggregates)
+
+
+def try_cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Cast the named columns, turning values that do not convert into null
+    instead of failing the job; binary columns become UTF-8 text first when
+    cast to a string."""
+    return df.withColumns({c: F.col(c).try_cast(t) for c, t in types.items()})

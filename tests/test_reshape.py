@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
-from candlewick.operators.reshape import group_reduce, pivot_series
+from candlewick.functions import parse_time, time_label
+from candlewick.operators.reshape import group_reduce, pivot_series, try_cast_columns
 
 T0 = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
 T1 = T0 + dt.timedelta(seconds=30)
@@ -33,3 +35,20 @@ def test_group_reduce_names_and_reduces(spark):
     assert out[None].rows == 1
     with pytest.raises(ValueError):
         group_reduce(df, ["k"], {"a": "median"})
+
+
+def test_try_cast_columns_nulls_what_does_not_convert(spark):
+    df = spark.createDataFrame([("1", "2.5", bytearray(b"hi")), ("x", "1.5", None)],
+                               "a string, b string, c binary")
+    out = try_cast_columns(df, {"a": "int", "b": "double", "c": "string"}).collect()
+    assert [(r.a, r.b, r.c) for r in out] == [(1, 2.5, "hi"), (None, 1.5, None)]
+
+
+def test_time_labels_and_parsing(spark):
+    df = spark.createDataFrame([("03/04/2024 12:34:56",), ("not a time",)], "s string")
+    parsed = df.select(parse_time("s", "MM/dd/yyyy HH:mm:ss").alias("t"))
+    labels = parsed.select(*[time_label("t", g).alias(g) for g in ("day", "minute", "second")])
+    assert [tuple(r) for r in labels.collect()] == [
+        ("2024-03-04", "2024-03-04 12:34", "2024-03-04 12:34:56"), (None, None, None)]
+    with pytest.raises(ValueError):
+        df.select(time_label(F.col("s"), "hour"))
