@@ -14,6 +14,7 @@ Layout:
 * ``sources``    readers and writers (tables, messages, history, pages)
 * ``plans``      whole jobs over a data folder, one per question
 * ``streaming``  continuous jobs built from the same operators
+* ``cli``        ``python -m candlewick JOB DATA_DIR OUTPUT`` runs one job
 """
 
 __version__ = "0.1.0"
