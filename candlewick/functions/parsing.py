@@ -21,7 +21,7 @@ NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:E[+-]?\d+)?"
 #: Magnitude suffixes of amounts: thousand, million, billion, trillion.
 SUFFIX_SCALE = {"K": 1e3, "M": 1e6, "B": 1e9, "T": 1e12}
 
-#: The original stream job's cleaning: keep only digits, dots, M and B.
+#: The legacy cleaning of older tick tables: keep only digits, dots, M and B.
 COMPAT_KEEP = r"[^\d.MB]"
 #: An unsigned decimal as that cleaning leaves it.
 PLAIN_DECIMAL = r"^(?:\d+\.?\d*|\.\d+)$"
@@ -81,7 +81,7 @@ def _read_plain(text: Column) -> Column:
 
 
 def compat_amount(c: Column | str) -> Column:
-    """The original stream job's amount cleaning, kept for parity checks.
+    """The legacy amount cleaning, kept to reproduce values stored under it.
 
     Every character but digits, ``.``, ``M`` and ``B`` is dropped (so signs,
     exponents and K or T suffixes vanish); a trailing ``B`` scales by 1e9 and
@@ -94,7 +94,7 @@ def compat_amount(c: Column | str) -> Column:
 
 
 def compat_percent(c: Column | str) -> Column:
-    """The original job's change cleaning: the sign is lost, ``-0.75%`` is 0.75."""
+    """The legacy change cleaning: the sign is lost, ``-0.75%`` is 0.75."""
     return _read_plain(F.regexp_replace(_col(c), COMPAT_KEEP, ""))
 
 

@@ -72,7 +72,7 @@ def clean_quotes(raw: DataFrame, compat: bool = False) -> DataFrame:
     """Type the seven display strings of each quote.
 
     With ``compat=False`` amounts keep their sign, exponent and any K, M, B or
-    T suffix. ``compat=True`` reproduces the original stream job: only
+    T suffix. ``compat=True`` applies the legacy rules of older tick tables: only
     digits, dots, M and B survive, so signs and other suffixes are lost.
     Unreadable text is null in both modes. Other columns pass through.
     """

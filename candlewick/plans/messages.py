@@ -53,7 +53,7 @@ def quote_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_quotes_compat(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ticks cleaned with the original stream job's rules, for parity checks."""
+    """Ticks cleaned with the legacy rules, to reproduce values stored under them."""
     return message_ticks(records(spark, data_dir), compat=True)
 
 
@@ -74,7 +74,7 @@ def redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return redelivered(records(spark, data_dir))
 
 
-# --- reference SQL -------------------------------------------------------------
+# --- the same questions in SQL ------------------------------------------------
 
 _NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:E[+-]?\d+)?"
 
@@ -163,7 +163,7 @@ FROM ({RAW_QUOTES_SQL}) q
 #: Typed ticks of every decodable record (the live ingest's rows).
 MESSAGE_TICKS_SQL = _ticks_sql(_sql_amount, _sql_percent)
 
-#: Ticks under the original job's cleaning rules.
+#: Ticks under the legacy cleaning rules.
 CLEAN_QUOTES_COMPAT_SQL = _ticks_sql(_sql_compat_amount, _sql_compat_percent)
 
 #: 3-minute candles of the decoded ticks.

@@ -1,4 +1,4 @@
-"""Cleaning of display strings, in the default and the original job's rules."""
+"""Cleaning of display strings, under the default and the legacy rules."""
 
 import math
 
@@ -19,7 +19,7 @@ from candlewick.operators.ingest import message_rejects, message_ticks
 from candlewick.schemas import MESSAGE_RECORD
 
 AMOUNTS = [
-    # (text, default rules, original job's rules)
+    # (text, default rules, legacy rules)
     ("$ 1,234.5", 1234.5, 1234.5),
     ("$ 8.2 M", 8.2 * 1e6, 8.2 * 1e6),
     ("$ 2.50 B", 2.5e9, 2.5e9),
