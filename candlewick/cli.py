@@ -48,7 +48,7 @@ def jobs() -> dict[str, Job]:
                 "market_cap_history", "volume_history", "change_history", "calendar_grid",
                 "missing_days", "compound_returns", "volume_momentum", "market_share",
                 "total_market_cap_series", "implied_supply", "weekly_candles",
-                "change_quantiles_approx", "top_movers"],
+                "change_quantiles_approx", "top_movers", "market_breadth", "max_drawdown"],
         history: ["history_bars_typed", "history_backfill", "unmatched_history_bars"],
         pages: ["listing_page_ingest", "page_candles"],
         snapshots: ["snapshot_publish", "snapshot_file_load"],

@@ -18,7 +18,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from candlewick.functions.labels import day_label, display_label, minute_label, utc_date
-from candlewick.operators.candles import ohlc
+from candlewick.operators.latest import latest_by
+from candlewick.operators.candles import ohlc, ordering_key
+from candlewick.operators.feed import max_before
 from candlewick.operators.reshape import group_reduce
 from candlewick.operators.selection import (
     exclude_symbols,
@@ -47,6 +49,19 @@ MOMENTUM_ENTRIES = 7
 ROW_ORDER = ("timestamp", "seq")
 
 
+def fullest_rows_per_day(rows: DataFrame) -> DataFrame:
+    """One row per asset name and UTC day, with ``day``: the fullest row of the
+    day (one with a market cap, then one with a top-tier volume, then the
+    lowest ``seq``). Rows without a name or timestamp are left out."""
+    dated = (rows.where(F.col("timestamp").isNotNull() & F.col("name").isNotNull())
+                 .withColumns({"day": utc_date("timestamp"),
+                               "_has_cap": F.col("market_cap").isNotNull(),
+                               "_has_top": F.col("top_tier_volume").isNotNull(),
+                               "_first": -F.col("seq")}))
+    columns = [c for c in rows.columns if c != "name"]
+    return latest_by(dated, ["name", "day"], ["_has_cap", "_has_top", "_first"], columns)
+
+
 def daily(spark: SparkSession, data_dir: str) -> DataFrame:
     prepare(spark)
     return read_table(spark, data_dir, DAILY_QUOTES)
@@ -502,3 +517,90 @@ SELECT day, side, CAST(rank AS INTEGER) AS rank, name, symbol, seq, percentage_c
            ORDER BY percentage_change ASC, name, seq) AS rank FROM r
 ) x WHERE rank <= 5
 """
+
+
+# --- breadth and drawdowns -------------------------------------------------------------------
+
+#: Width of a block of the per-asset running-peak scan.
+PEAK_BLOCK_DAYS = 64
+
+
+def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day, how many assets rose, fell or stood still, and the breadth
+    ``(rising - falling) / counted``.
+
+    Each asset counts once per day, from its fullest row of the day (a row
+    with a market cap, then one with a top-tier volume, then the lowest
+    ``seq``); rows without a 24-hour change are not counted.
+    """
+    rows = fullest_rows_per_day(daily(spark, data_dir)).where(
+        F.col("percentage_change").isNotNull())
+    change = F.col("percentage_change")
+    counted = F.count(F.lit(1))
+    rising = F.count(F.when(change > 0, F.lit(1)))
+    falling = F.count(F.when(change < 0, F.lit(1)))
+    return (rows.groupBy("day")
+                .agg(rising.alias("rising"), falling.alias("falling"),
+                     F.count(F.when(change == 0, F.lit(1))).alias("unchanged"),
+                     ((rising - falling) / counted).alias("breadth")))
+
+
+#: Rising, falling and unchanged assets per UTC day, one fullest row per asset and day.
+MARKET_BREADTH_SQL = """
+WITH d AS (
+  SELECT * FROM (
+    SELECT *, CAST(timezone('UTC', timestamp) AS DATE) AS day,
+           row_number() OVER (PARTITION BY name, CAST(timezone('UTC', timestamp) AS DATE)
+                              ORDER BY market_cap IS NOT NULL DESC,
+                                       top_tier_volume IS NOT NULL DESC, seq) AS rn
+    FROM daily_quotes WHERE timestamp IS NOT NULL AND name IS NOT NULL) r
+  WHERE rn = 1 AND percentage_change IS NOT NULL
+)
+SELECT day, count(*) FILTER (WHERE percentage_change > 0) AS rising,
+       count(*) FILTER (WHERE percentage_change < 0) AS falling,
+       count(*) FILTER (WHERE percentage_change = 0) AS unchanged,
+       (count(*) FILTER (WHERE percentage_change > 0)
+        - count(*) FILTER (WHERE percentage_change < 0)) / count(*) AS breadth
+FROM d GROUP BY day
+"""
+
+
+def max_drawdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each asset's deepest fall from a running peak of its daily prices.
+
+    Rows with a name, a timestamp and a positive price, ordered by
+    (timestamp, seq); the peak includes the row itself. ``max_drawdown`` is
+    the smallest ``price / peak - 1`` (0 for an asset that never fell);
+    ``trough_time`` and ``peak_price`` belong to the row where it happens
+    (the earliest such row). The running peak comes from a blocked scan, so
+    a long series is spread over many tasks.
+    """
+    rows = (daily(spark, data_dir)
+            .where(F.col("name").isNotNull() & F.col("timestamp").isNotNull()
+                   & (F.col("price") > 0))
+            .select("name", "timestamp", "seq", "price"))
+    keyed = rows.withColumn("_order", ordering_key(rows, ["timestamp", "seq"]))
+    block = F.floor(F.unix_micros("timestamp") / F.lit(PEAK_BLOCK_DAYS * 86_400_000_000))
+    peaks = (max_before(keyed, "name", "_order", "price", block, "_before")
+             .withColumn("peak", F.greatest("price", "_before"))
+             .withColumn("drawdown", F.col("price") / F.col("peak") - F.lit(1.0)))
+    deepest = F.min_by(F.struct("timestamp", "peak"), F.struct("drawdown", "_order"))
+    return (peaks.groupBy("name")
+                 .agg(F.min("drawdown").alias("max_drawdown"), deepest.alias("_at"))
+                 .select("name", "max_drawdown", F.col("_at.timestamp").alias("trough_time"),
+                         F.col("_at.peak").alias("peak_price")))
+
+
+#: Deepest fall from the running peak per name, with the trough's time and peak.
+MAX_DRAWDOWN_SQL = """
+WITH r AS (
+  SELECT name, timestamp, seq, price,
+         max(price) OVER (PARTITION BY name ORDER BY timestamp, seq
+                          ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS peak
+  FROM daily_quotes WHERE name IS NOT NULL AND timestamp IS NOT NULL AND price > 0
+)
+SELECT name, min(price / peak - 1) AS max_drawdown,
+       arg_min(timestamp, (price / peak - 1, timestamp, seq)) AS trough_time,
+       arg_min(peak, (price / peak - 1, timestamp, seq)) AS peak_price
+FROM r GROUP BY name
+"""

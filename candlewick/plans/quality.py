@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from candlewick.functions.labels import utc_date
 from candlewick.operators.feed import max_before
 from candlewick.operators.latest import latest_by
+from candlewick.plans.daily import fullest_rows_per_day
 from candlewick.session import prepare
 from candlewick.sources.tables import DAILY_QUOTES, MARKET_TICKS, read_table
 
@@ -21,19 +22,10 @@ GAP_BLOCK_SECONDS = 3_600
 
 
 def fullest_daily_rows(daily: DataFrame) -> DataFrame:
-    """One daily row per asset name and UTC day, with ``day``.
-
-    A day with several rows (a merged history row beside the listing's own,
-    or a row stamped during the day) keeps the fullest: one with a market
-    cap, then one with a top-tier volume, then the lowest ``seq``.
-    """
-    rows = (daily.where(F.col("timestamp").isNotNull() & F.col("name").isNotNull())
-                 .withColumns({"day": utc_date("timestamp"),
-                               "_has_cap": F.col("market_cap").isNotNull(),
-                               "_has_top": F.col("top_tier_volume").isNotNull(),
-                               "_first": -F.col("seq")}))
-    return latest_by(rows, ["name", "day"], ["_has_cap", "_has_top", "_first"],
-                     ["seq", "timestamp", "price", "percentage_change"])
+    """One daily row per asset name and UTC day, with ``day`` (see
+    ``fullest_rows_per_day``), narrowed to what the reconciliation compares."""
+    return fullest_rows_per_day(daily).select("name", "day", "seq", "timestamp", "price",
+                                              "percentage_change")
 
 
 def live_daily_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
