@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from candlewick.operators.snapshots import encode_snapshots, nest_snapshots, unnest_snapshots
-from candlewick.session import prepare, run_dir
+from candlewick.session import materialize, prepare, run_dir
 from candlewick.sources.snapshots import (
     publish_messages,
     read_snapshot_files,
@@ -25,9 +25,11 @@ def snapshot_publish(spark: SparkSession, data_dir: str, servers: str | None = N
     """Pack daily rows into snapshots and publish one message per snapshot.
 
     Messages go to ``topic`` on ``servers`` when a broker is given, else to
-    a new folder under the shared folder. Returns the published messages.
+    a new folder under the shared folder. Returns the published messages,
+    which are computed once: both the publishing and the returned rows read
+    the same materialized snapshots.
     """
-    messages = snapshot_messages(spark, data_dir)
+    messages = materialize(snapshot_messages(spark, data_dir))
     folder = None if servers else f"{run_dir(spark, 'snapshot_publish')}/messages"
     publish_messages(messages, folder=folder, servers=servers, topic=topic)
     return messages
