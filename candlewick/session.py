@@ -7,13 +7,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-#: Settings every job relies on: UTC calendar semantics and adaptive execution
-#: (runtime coalescing, broadcast conversion and skew-join splitting).
+#: Settings every job relies on: UTC calendar semantics, adaptive execution
+#: (runtime coalescing, broadcast conversion and skew-join splitting), and
+#: Arrow batches of at most 1000 rows, since a row handed to Python may be a
+#: whole stored web page.
 JOB_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
 }
 
 
