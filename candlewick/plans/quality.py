@@ -89,12 +89,14 @@ def asset_quote_gaps(spark: SparkSession, data_dir: str,
 
     The previous time comes from a blocked running-maximum scan (hour
     blocks per name), so an asset that holds a large share of all ticks is
-    scanned by many tasks rather than one.
+    scanned by many tasks rather than one. Repeated times need no separate
+    deduplication: the first of equal times sees the previous distinct time,
+    and the others see a gap of zero, which is never reported.
     """
     prepare(spark)
     times = (read_table(spark, data_dir, MARKET_TICKS)
              .where(F.col("timestamp").isNotNull() & F.col("name").isNotNull())
-             .select("name", "timestamp").distinct())
+             .select("name", "timestamp"))
     block = F.floor(F.unix_micros("timestamp") / F.lit(GAP_BLOCK_SECONDS * 1_000_000))
     scanned = max_before(times, "name", "timestamp", "timestamp", block, "gap_start")
     gap_micros = F.unix_micros("timestamp") - F.unix_micros("gap_start")
