@@ -111,9 +111,12 @@ def late_records(records: DataFrame, allowance_seconds: float = 30) -> DataFrame
 
 def collector_gaps(records: DataFrame, max_gap_seconds: float = 60) -> DataFrame:
     """Pairs of consecutive distinct payload times, per partition, further apart
-    than ``max_gap_seconds``. Redeliveries and arrival order do not matter.
+    than ``max_gap_seconds``. Redeliveries and arrival order do not matter:
+    of several records with one payload time, the first in the scan sees the
+    previous distinct time and the others a gap of zero, so no separate
+    deduplication (and no extra shuffle) is needed.
     """
-    times = _timed_records(records).select("kafka_partition", "payload_time").distinct()
+    times = _timed_records(records).select("kafka_partition", "payload_time")
     block = F.floor(F.unix_micros("payload_time") / F.lit(TIME_BLOCK_SECONDS * 1_000_000))
     scanned = max_before(times, "kafka_partition", "payload_time", "payload_time", block,
                          "gap_start")
