@@ -22,10 +22,6 @@ from candlewick.session import materialize
 MAX_BLOCK_ROWS = 4096
 
 
-def close_series(candles: DataFrame) -> DataFrame:
-    return candles.where(F.col("close").isNotNull()).select("name", "window_start", "close")
-
-
 def blocked_series(candles: DataFrame, block_rows: int = MAX_BLOCK_ROWS) -> DataFrame:
     """The close series with ``_block``: time blocks of at most ``block_rows``
     candles, measured in the candles' own width."""
