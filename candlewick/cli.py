@@ -49,7 +49,8 @@ def jobs() -> dict[str, Job]:
                 "missing_days", "compound_returns", "volume_momentum", "market_share",
                 "total_market_cap_series", "implied_supply", "weekly_candles",
                 "change_quantiles_approx", "top_movers", "market_breadth", "max_drawdown"],
-        history: ["history_bars_typed", "history_backfill", "unmatched_history_bars"],
+        history: ["history_bars_typed", "history_backfill", "unmatched_history_bars",
+                  "history_daily_reconciliation"],
         pages: ["listing_page_ingest", "page_candles"],
         snapshots: ["snapshot_publish", "snapshot_file_load"],
         live: ["live_quote_ingest", "live_candle_stream", "live_latest_quotes"],
