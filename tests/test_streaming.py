@@ -7,6 +7,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from candlewick.operators.ingest import message_ticks
@@ -192,3 +193,20 @@ def test_closed_stream_candles_equal_batch_candles(spark):
     closed = message_candles(spark, folder).where(F.col("window_end") <= F.lit(watermark))
     assert_same_bag(spark_rows(streamed), spark_rows(closed))
     assert streamed.count() > 0
+
+
+def test_one_failing_query_stops_the_others(spark):
+    folder = _replay_folder()
+    out = tempfile.mkdtemp(prefix="failing-")
+    records = read_record_files(spark, folder, max_files_per_trigger=1)
+
+    def fail(batch, epoch):
+        raise ValueError("made-up failure for the test")
+
+    healthy = (records.writeStream.format("noop").option("checkpointLocation", f"{out}/ok")
+               .trigger(processingTime="1 second").start())
+    failing = (records.writeStream.option("checkpointLocation", f"{out}/bad")
+               .foreachBatch(fail).start())
+    with pytest.raises(RuntimeError):
+        await_queries([healthy, failing])
+    assert not healthy.isActive and not failing.isActive
