@@ -20,6 +20,7 @@ from candlewick.operators.feed import previous_values
 from candlewick.operators.latest import latest_by
 from candlewick.operators.reshape import pivot_series
 from candlewick.operators.selection import (
+    filter_between,
     filter_minute,
     filter_names,
     first_n_per_group,
@@ -92,10 +93,53 @@ def _panel(c: DataFrame) -> DataFrame:
     return c.select(F.col("window_start").alias("time"), "open", "high", "low", "close", "name")
 
 
+#: Width of the panel candles in microseconds.
+PANEL_WIDTH_MICROS = 180_000_000
+#: How much a too-narrow edge range grows before the next try.
+EDGE_GROWTH = 4
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def _instant(micros: int) -> dt.datetime:
+    return _EPOCH + dt.timedelta(microseconds=micros)
+
+
+def edge_candles(t: DataFrame, newest: bool, n: int = PANEL_ROWS,
+                 width_micros: int = PANEL_WIDTH_MICROS) -> DataFrame:
+    """Candles of the oldest (or newest) stretch of ``t`` that holds at least
+    ``n`` of them, or of all of ``t`` when no shorter stretch does.
+
+    Each stretch is aligned to window boundaries, so its candles are whole,
+    and every candle outside it is older (newer) than every candle inside:
+    the first ``n`` candles of the stretch are the first ``n`` overall. The
+    time bounds come from a one-column aggregate; each try builds candles
+    for its stretch only, whose time filter reaches the scan (and prunes day
+    partitions), and the stretch grows fourfold until it holds ``n``.
+    """
+    timed = t.where(F.col("timestamp").isNotNull())
+    bounds = timed.agg(F.unix_micros(F.min("timestamp")).alias("lo"),
+                       F.unix_micros(F.max("timestamp")).alias("hi")).first()
+    if bounds is None or bounds["lo"] is None:
+        return ohlc(timed, order=TICK_ORDER)
+    lo = bounds["lo"] // width_micros * width_micros
+    hi = bounds["hi"] // width_micros * width_micros + width_micros
+    windows = n
+    while True:
+        if newest:
+            start, end = max(lo, hi - windows * width_micros), hi
+        else:
+            start, end = lo, min(hi, lo + windows * width_micros)
+        stretch = filter_between(timed, _instant(start), _instant(end - 1))
+        found = ohlc(stretch, order=TICK_ORDER)
+        if (start, end) == (lo, hi) or found.count() >= n:
+            return found
+        windows *= EDGE_GROWTH
+
+
 def candle_series(spark: SparkSession, data_dir: str,
                   names: Sequence[str] | None = None) -> DataFrame:
     """The oldest 50 candles across the selected names (the candlestick panel)."""
-    c = filter_names(candles(spark, data_dir), names)
+    c = edge_candles(filter_names(ticks(spark, data_dir), names), newest=False)
     return _panel(c.orderBy("window_start", F.asc_nulls_last("name")).limit(PANEL_ROWS))
 
 
@@ -111,7 +155,7 @@ LIMIT 50
 def newest_candles(spark: SparkSession, data_dir: str,
                    names: Sequence[str] | None = None) -> DataFrame:
     """The newest 50 candles across the selected names, so new data keeps showing."""
-    c = filter_names(candles(spark, data_dir), names)
+    c = edge_candles(filter_names(ticks(spark, data_dir), names), newest=True)
     return _panel(c.orderBy(F.desc("window_start"), F.asc_nulls_last("name")).limit(PANEL_ROWS))
 
 

@@ -102,3 +102,18 @@ def test_packed_ordering_key_orders_like_the_tuple(spark):
 def test_tick_candles_plan_as_hash_aggregates(spark):
     plan = ticks.ohlc_candles(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
     assert "HashAggregate" in plan and "SortAggregate" not in plan
+
+
+@pytest.mark.parametrize("newest", [True, False])
+def test_edge_candles_match_the_whole_table(spark, newest):
+    folder = data_dir("sf0.01")
+    every = ohlc(spark.read.parquet(os.path.join(folder, "market_ticks.parquet")))
+    counts = {r["name"]: r["count"] for r in every.groupBy("name").count().collect()}
+    sparse = min((n for n in counts if n is not None), key=lambda n: counts[n])
+    job = ticks.newest_candles if newest else ticks.candle_series
+    order = [F.desc("window_start") if newest else F.asc("window_start"), F.asc_nulls_last("name")]
+    for names in ([sparse], [sparse, "Orvanta"], None):
+        chosen = every if names is None else every.where(F.col("name").isin(names))
+        expected = [tuple(r) for r in chosen.orderBy(*order).limit(50).select(
+            F.col("window_start").alias("time"), "open", "high", "low", "close", "name").collect()]
+        assert [tuple(r) for r in job(spark, folder, names).collect()] == expected
