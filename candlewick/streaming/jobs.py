@@ -21,6 +21,7 @@ from candlewick.operators.candles import ohlc
 from candlewick.operators.ingest import message_rejects, message_ticks
 from candlewick.operators.latest import latest_by
 from candlewick.sources.tables import remove_folder, replace_table, write_jdbc
+from candlewick.streaming.sources import read_tick_files
 
 #: Decoded ticks are ordered by payload time, then by their place in the feed.
 FEED_ORDER = ("timestamp", "kafka_partition", "kafka_offset", "pos")
@@ -102,11 +103,23 @@ def start_candle_stream(records: DataFrame, candle_path: str, checkpoint_root: s
     session's shuffle partitions) are fixed by the first start of a
     checkpoint.
     """
-    candles = stream_candles(message_ticks(records))
+    return start_tick_candles(message_ticks(records), candle_path, checkpoint_root, trigger,
+                              state_store)
+
+
+def start_tick_candles(ticks: DataFrame, candle_path: str, checkpoint_root: str,
+                       trigger: dict | None = None,
+                       state_store: str | None = ROCKSDB_STATE_STORE) -> StreamingQuery:
+    """Append closed candles of a stream of decoded ticks (see ``start_candle_stream``).
+
+    Fed from the tick folder that the ingest lands, the candle stream needs
+    no second decode of the broker payloads.
+    """
+    candles = stream_candles(ticks)
     writer = (_writer(candles, f"{checkpoint_root}/candles", trigger,
                       f"candles-{_tag(checkpoint_root)}")
               .format("parquet").option("path", candle_path).outputMode("append"))
-    with _session_setting(records.sparkSession, STATE_STORE_SETTING, state_store):
+    with _session_setting(ticks.sparkSession, STATE_STORE_SETTING, state_store):
         return writer.start()
 
 
@@ -141,7 +154,7 @@ def start_jdbc_sink(stream: DataFrame, url: str, table: str, checkpoint: str,
 
 
 def run_pipeline(records: DataFrame, root: str, trigger: dict | None = None,
-                 console: bool = False) -> list[StreamingQuery]:
+                 console: bool = False, candles_from_ticks: bool = False) -> list[StreamingQuery]:
     """Start the whole live job off one record stream and wait for it.
 
     Ticks and rejects land under ``root/ticks`` and ``root/rejects``, closed
@@ -150,12 +163,24 @@ def run_pipeline(records: DataFrame, root: str, trigger: dict | None = None,
     checkpoint below ``root/checkpoints``. If any query fails, the others
     are stopped and the failure is raised; with a trigger such as
     ``availableNow`` the call returns once every query has caught up.
+
+    With ``candles_from_ticks`` the candle stream reads the landed tick
+    files instead of the broker records, so each payload is decoded once
+    for both outputs. The tick file sink's commit log keeps that
+    exactly-once. Under a run-to-completion trigger the candles start once
+    the ingest has caught up.
     """
     checkpoints = f"{root}/checkpoints"
     queries = start_quote_ingest(records, f"{root}/ticks", f"{root}/rejects", checkpoints,
                                  trigger=trigger)
-    queries.append(start_candle_stream(records, f"{root}/candles", checkpoints,
-                                       trigger=trigger))
+    if candles_from_ticks:
+        if trigger and (trigger.get("availableNow") or trigger.get("once")):
+            await_queries(queries)
+        ticks = read_tick_files(records.sparkSession, f"{root}/ticks")
+        queries.append(start_tick_candles(ticks, f"{root}/candles", checkpoints, trigger))
+    else:
+        queries.append(start_candle_stream(records, f"{root}/candles", checkpoints,
+                                           trigger=trigger))
     if console:
         queries.append(start_console(message_ticks(records), "append", trigger))
         queries.append(start_live_candles_console(records, trigger))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from candlewick.schemas import MESSAGE_RECORD
+from candlewick.schemas import MESSAGE_RECORD, MESSAGE_TICK
 
 
 def read_kafka_records(spark: SparkSession, servers: str, topic: str,
@@ -45,3 +45,16 @@ def read_record_files(spark: SparkSession, folder: str, file_glob: str | None =
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(folder)
+
+
+def read_tick_files(spark: SparkSession, folder: str,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """The decoded ticks that the ingest lands in ``folder``, as a stream.
+
+    A folder written by a file sink is read through its commit log, so only
+    committed files are seen, each once.
+    """
+    reader = spark.readStream.schema(MESSAGE_TICK)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)

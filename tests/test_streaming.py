@@ -210,3 +210,15 @@ def test_one_failing_query_stops_the_others(spark):
     with pytest.raises(RuntimeError):
         await_queries([healthy, failing])
     assert not healthy.isActive and not failing.isActive
+
+
+def test_pipeline_can_build_candles_from_landed_ticks(spark):
+    folder = tempfile.mkdtemp(prefix="records-")
+    _split_records(os.path.join(data_dir("sf0.01"), "quote_messages.parquet"), folder, 3)
+    shared, separate = tempfile.mkdtemp(prefix="shared-"), tempfile.mkdtemp(prefix="separate-")
+    run_pipeline(read_record_files(spark, folder), shared, trigger=UNTIL_CAUGHT_UP,
+                 candles_from_ticks=True)
+    run_pipeline(read_record_files(spark, folder), separate, trigger=UNTIL_CAUGHT_UP)
+    got = spark_rows(spark.read.parquet(f"{shared}/candles"))
+    assert got
+    assert_same_bag(got, spark_rows(spark.read.parquet(f"{separate}/candles")))
