@@ -55,12 +55,15 @@ def shared_dir(spark: SparkSession) -> str:
     in a machine-local temporary folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        return configured.rstrip("/")
     try:
         current = spark.sparkContext.getCheckpointDir()
     except Exception:
         current = None
+    if configured:
+        if not current:
+            # Set after the context started: lineage cuts must land there too.
+            spark.sparkContext.setCheckpointDir(configured)
+        return configured.rstrip("/")
     if current:
         return current.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
