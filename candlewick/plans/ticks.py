@@ -223,7 +223,12 @@ def latest_change(spark: SparkSession, data_dir: str,
     """Newest 24-hour change of each selected name; the 50 smallest names."""
     t = filter_names(ticks(spark, data_dir), names)
     t = t.where(F.col("timestamp").isNotNull() & F.col("name").isNotNull())
-    newest = latest_by(t, ["name"], TICK_ORDER, ["percentage_change"])
+    # The panel shows the first 50 names only: find them from the name column
+    # alone (at most 50 reach the driver), then look up just their latest ticks.
+    shown = [r["name"] for r in
+             t.select("name").distinct().orderBy("name").limit(PANEL_ROWS).collect()]
+    newest = latest_by(t.where(F.col("name").isin(shown)), ["name"], TICK_ORDER,
+                       ["percentage_change"])
     return (newest.select("name", F.col("percentage_change").alias("latest_percentage_change"))
                   .orderBy("name").limit(PANEL_ROWS))
 
