@@ -153,6 +153,28 @@ def start_jdbc_sink(stream: DataFrame, url: str, table: str, checkpoint: str,
         write).start()
 
 
+def _await_first_commit(spark: SparkSession, sink_path: str, writers: Sequence[StreamingQuery],
+                        poll_seconds: float = 0.5) -> bool:
+    """Wait until the file sink at ``sink_path`` has committed a batch.
+
+    A stream over that folder then reads it through the sink's commit log,
+    seeing committed files only. Returns False when the writers have all
+    stopped without committing anything; a failed writer is raised.
+    """
+    jvm = spark.sparkContext._jvm
+    log = jvm.org.apache.hadoop.fs.Path(f"{sink_path}/_spark_metadata")
+    fs = log.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    while True:
+        if fs.exists(log) and len(fs.listStatus(log)) > 0:
+            return True
+        failed = [q for q in writers if not q.isActive and q.exception() is not None]
+        if failed or not any(q.isActive for q in writers):
+            if failed:
+                await_queries(writers)
+            return fs.exists(log) and len(fs.listStatus(log)) > 0
+        time.sleep(poll_seconds)
+
+
 def run_pipeline(records: DataFrame, root: str, trigger: dict | None = None,
                  console: bool = False, candles_from_ticks: bool = False) -> list[StreamingQuery]:
     """Start the whole live job off one record stream and wait for it.
@@ -167,17 +189,20 @@ def run_pipeline(records: DataFrame, root: str, trigger: dict | None = None,
     With ``candles_from_ticks`` the candle stream reads the landed tick
     files instead of the broker records, so each payload is decoded once
     for both outputs. The tick file sink's commit log keeps that
-    exactly-once. Under a run-to-completion trigger the candles start once
-    the ingest has caught up.
+    exactly-once. The candles start once the tick sink has committed its
+    first batch (under a run-to-completion trigger, once the ingest has
+    caught up); if the ingest lands nothing, there are no candles to build.
     """
     checkpoints = f"{root}/checkpoints"
     queries = start_quote_ingest(records, f"{root}/ticks", f"{root}/rejects", checkpoints,
                                  trigger=trigger)
     if candles_from_ticks:
+        spark = records.sparkSession
         if trigger and (trigger.get("availableNow") or trigger.get("once")):
             await_queries(queries)
-        ticks = read_tick_files(records.sparkSession, f"{root}/ticks")
-        queries.append(start_tick_candles(ticks, f"{root}/candles", checkpoints, trigger))
+        if _await_first_commit(spark, f"{root}/ticks", queries):
+            ticks = read_tick_files(spark, f"{root}/ticks")
+            queries.append(start_tick_candles(ticks, f"{root}/candles", checkpoints, trigger))
     else:
         queries.append(start_candle_stream(records, f"{root}/candles", checkpoints,
                                            trigger=trigger))
