@@ -9,7 +9,7 @@ written so that such copies change nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -104,23 +104,24 @@ def _instant(micros: int) -> dt.datetime:
     return _EPOCH + dt.timedelta(microseconds=micros)
 
 
-def edge_candles(t: DataFrame, newest: bool, n: int = PANEL_ROWS,
-                 width_micros: int = PANEL_WIDTH_MICROS) -> DataFrame:
-    """Candles of the oldest (or newest) stretch of ``t`` that holds at least
-    ``n`` of them, or of all of ``t`` when no shorter stretch does.
+def edge_stretch(t: DataFrame, newest: bool, build: Callable[[DataFrame], DataFrame],
+                 n: int = PANEL_ROWS, width_micros: int = PANEL_WIDTH_MICROS) -> DataFrame:
+    """``build`` applied to the oldest (or newest) stretch of ``t`` whose result
+    holds at least ``n`` rows, or to all of ``t`` when no shorter stretch does.
 
-    Each stretch is aligned to window boundaries, so its candles are whole,
-    and every candle outside it is older (newer) than every candle inside:
-    the first ``n`` candles of the stretch are the first ``n`` overall. The
-    time bounds come from a one-column aggregate; each try builds candles
-    for its stretch only, whose time filter reaches the scan (and prunes day
-    partitions), and the stretch grows fourfold until it holds ``n``.
+    Each stretch is aligned to window boundaries, so whole windows fall
+    inside it, and every row ``build`` makes from outside it is older
+    (newer) than every row from inside: the first ``n`` rows of the stretch
+    are the first ``n`` overall. The time bounds come from a one-column
+    aggregate; each try reads only its stretch, whose time filter reaches
+    the scan (and prunes day partitions), and the stretch grows fourfold
+    until it holds ``n``.
     """
     timed = t.where(F.col("timestamp").isNotNull())
     bounds = timed.agg(F.unix_micros(F.min("timestamp")).alias("lo"),
                        F.unix_micros(F.max("timestamp")).alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
-        return ohlc(timed, order=TICK_ORDER)
+        return build(timed)
     lo = bounds["lo"] // width_micros * width_micros
     hi = bounds["hi"] // width_micros * width_micros + width_micros
     windows = n
@@ -129,13 +130,17 @@ def edge_candles(t: DataFrame, newest: bool, n: int = PANEL_ROWS,
             start, end = max(lo, hi - windows * width_micros), hi
         else:
             start, end = lo, min(hi, lo + windows * width_micros)
-        stretch = filter_between(timed, _instant(start), _instant(end - 1))
-        found = ohlc(stretch, order=TICK_ORDER)
+        found = build(filter_between(timed, _instant(start), _instant(end - 1)))
         if (start, end) == (lo, hi) or found.count() >= n:
             return found
         windows *= EDGE_GROWTH
 
 
+def edge_candles(t: DataFrame, newest: bool, n: int = PANEL_ROWS) -> DataFrame:
+    """Candles of the oldest (or newest) stretch of ``t`` holding at least ``n``."""
+    return edge_stretch(t, newest, lambda ticks_: ohlc(ticks_, order=TICK_ORDER), n)
+
+
 def candle_series(spark: SparkSession, data_dir: str,
                   names: Sequence[str] | None = None) -> DataFrame:
     """The oldest 50 candles across the selected names (the candlestick panel)."""
@@ -296,7 +301,8 @@ ORDER BY price ASC NULLS LAST
 def change_rate_series(spark: SparkSession, data_dir: str,
                        names: Sequence[str] | None = None) -> DataFrame:
     """The oldest 50 change points across the selected names (comparison chart)."""
-    t = filter_names(ticks(spark, data_dir), names).where(F.col("timestamp").isNotNull())
+    t = edge_stretch(filter_names(ticks(spark, data_dir), names), newest=False,
+                     build=lambda rows: rows)
     return (t.orderBy("timestamp", F.asc_nulls_last("name"), "seq").limit(PANEL_ROWS)
              .select(F.col("timestamp").alias("time"),
                      F.col("percentage_change").alias("change_rate"), "name"))

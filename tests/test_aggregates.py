@@ -117,3 +117,19 @@ def test_edge_candles_match_the_whole_table(spark, newest):
         expected = [tuple(r) for r in chosen.orderBy(*order).limit(50).select(
             F.col("window_start").alias("time"), "open", "high", "low", "close", "name").collect()]
         assert [tuple(r) for r in job(spark, folder, names).collect()] == expected
+
+
+def test_oldest_change_points_match_the_whole_table(spark):
+    folder = data_dir("sf0.01")
+    every = spark.read.parquet(os.path.join(folder, "market_ticks.parquet")).where(
+        F.col("timestamp").isNotNull())
+    counts = {r["name"]: r["count"] for r in every.groupBy("name").count().collect()}
+    sparse = min((n for n in counts if n is not None), key=lambda n: counts[n])
+    for names in ([sparse], [sparse, "Orvanta"], None):
+        chosen = every if names is None else every.where(F.col("name").isin(names))
+        expected = [tuple(r) for r in chosen.orderBy("timestamp", F.asc_nulls_last("name"), "seq")
+                    .limit(50).select(F.col("timestamp").alias("time"),
+                                      F.col("percentage_change").alias("change_rate"),
+                                      "name").collect()]
+        assert [tuple(r) for r in ticks.change_rate_series(spark, folder, names).collect()] \
+            == expected
