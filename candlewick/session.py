@@ -30,6 +30,8 @@ def build_session(app_name: str = "candlewick", master: str | None = None,
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
+    # Lineage cuts (``materialize``) are deleted once nothing refers to them.
+    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
