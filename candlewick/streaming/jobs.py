@@ -123,6 +123,34 @@ def start_tick_candles(ticks: DataFrame, candle_path: str, checkpoint_root: str,
         return writer.start()
 
 
+def start_daily_rollup(records: DataFrame, rollup_path: str, checkpoint_root: str,
+                       trigger: dict | None = None, lateness: str = CANDLE_LATENESS,
+                       state_store: str | None = ROCKSDB_STATE_STORE) -> StreamingQuery:
+    """Append one row per asset name and closed UTC day: the day's last tick
+    by (timestamp, partition, offset, position), stamped at midnight.
+
+    The rows have the daily table's columns, so the live feed can extend it.
+    A day is appended once the watermark (newest time minus ``lateness``)
+    has passed its end; later ticks for it are dropped. State holds one row
+    per open (name, day).
+    """
+    ticks = message_ticks(records).withWatermark("timestamp", lateness)
+    last = F.max_by(F.struct("timestamp", "symbol", "place", "price", "volume",
+                             "top_tier_volume", "market_cap", "percentage_change"),
+                    F.struct(*[F.col(c) for c in FEED_ORDER]))
+    rollup = (ticks.groupBy("name", F.window("timestamp", "1 day").alias("_day"))
+                   .agg(last.alias("_last"))
+                   .select(F.col("_day.start").alias("timestamp"), "name", "_last.symbol",
+                           "_last.place", "_last.price", "_last.volume", "_last.top_tier_volume",
+                           "_last.market_cap", "_last.percentage_change",
+                           F.col("_last.timestamp").alias("last_tick_time")))
+    writer = (_writer(rollup, f"{checkpoint_root}/daily", trigger,
+                      f"daily-{_tag(checkpoint_root)}")
+              .format("parquet").option("path", rollup_path).outputMode("append"))
+    with _session_setting(records.sparkSession, STATE_STORE_SETTING, state_store):
+        return writer.start()
+
+
 def start_live_candles_console(records: DataFrame, trigger: dict | None = None) -> StreamingQuery:
     """Print in-progress candles, re-emitted whenever a micro-batch touches them."""
     candles = stream_candles(message_ticks(records))

@@ -18,6 +18,7 @@ from candlewick.streaming.jobs import (
     await_queries,
     rows_dropped_as_late,
     run_pipeline,
+    start_daily_rollup,
     start_candle_stream,
     start_latest_quotes,
     start_quote_ingest,
@@ -222,3 +223,27 @@ def test_pipeline_can_build_candles_from_landed_ticks(spark):
     got = spark_rows(spark.read.parquet(f"{shared}/candles"))
     assert got
     assert_same_bag(got, spark_rows(spark.read.parquet(f"{separate}/candles")))
+
+
+def test_daily_rollup_appends_closed_days(spark):
+    folder = tempfile.mkdtemp(prefix="replay-")
+    # Made-up snapshots on both sides of midnight; the last one moves the watermark.
+    batches = [[("23:59:00", 5)], [("23:59:40", 6)]]
+    _write_batches(folder, [[_payload(t, p) for t, p in b] for b in batches])
+    late = os.path.join(folder, "batch-0002.parquet")
+    rows = [{"kafka_offset": 10, "kafka_partition": 0, "topic": "t",
+             "broker_time": dt.datetime(2024, 1, 2, tzinfo=dt.timezone.utc),
+             "value": json.dumps({"timestamp": "2024-01-02 00:05:00", "data": [
+                 {"place": "1", "name": "Alpha\nALP", "price": "$ 7", "volume": "$ 1 M",
+                  "top_tier_volume": "$ 1 M", "market_cap": "$ 1 B",
+                  "percentage_change": "0.5%"}]}).encode()}]
+    pq.write_table(pa.Table.from_pylist(rows, schema=RECORD_SCHEMA), late)
+    os.utime(late, (1_700_000_002, 1_700_000_002))
+    out = tempfile.mkdtemp(prefix="daily-")
+    query = start_daily_rollup(read_record_files(spark, folder, max_files_per_trigger=1),
+                               f"{out}/daily", f"{out}/chk", trigger=UNTIL_CAUGHT_UP)
+    await_queries([query])
+    got = [tuple(r) for r in spark.read.parquet(f"{out}/daily").select(
+        "name", "symbol", "price", F.date_format("last_tick_time", "HH:mm:ss"),
+        F.date_format("timestamp", "yyyy-MM-dd HH:mm")).collect()]
+    assert got == [("Alpha", "ALP", 6.0, "23:59:40", "2024-01-01 00:00")]
