@@ -29,7 +29,8 @@ def test_time_filters_prune_day_partitions(spark):
     folder = _by_day_copy(spark, ["daily_quotes", "market_ticks"])
     flat = data_dir("sf0.01")
     for job in (daily.snapshot_price, daily.snapshot_volume, daily.growth_between,
-                daily.growth_year_to_date, ticks.snapshot_at_minute):
+                daily.growth_year_to_date, ticks.snapshot_at_minute, ticks.newest_candles,
+                ticks.change_rate_series):
         partitioned = job(spark, folder)
         assert_same_bag(spark_rows(partitioned), spark_rows(job(spark, flat)))
         plan = _plan(partitioned)
