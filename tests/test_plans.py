@@ -1,4 +1,5 @@
-"""Plan checks: Python runs only where HTML is parsed, and filters reach the scan."""
+"""Plan checks: Python runs only where HTML is parsed, no job pairs rows with a
+cross join, and filters reach the scan."""
 
 import pytest
 
@@ -21,10 +22,11 @@ def _plan(df):
 
 
 @pytest.mark.parametrize("name", sorted(set(jobs()) - EAGER))
-def test_no_python_outside_html_extraction(spark, name):
+def test_no_python_outside_html_extraction_and_no_cross_joins(spark, name):
     plan = _plan(jobs()[name](spark, data_dir("sf0.001")))
     python = [node for node in PYTHON_NODES if node in plan]
     assert bool(python) == (name in HTML), python
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
 
 
 @pytest.fixture
