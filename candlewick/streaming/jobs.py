@@ -134,11 +134,19 @@ def start_daily_rollup(records: DataFrame, rollup_path: str, checkpoint_root: st
     has passed its end; later ticks for it are dropped. State holds one row
     per open (name, day).
     """
-    ticks = message_ticks(records).withWatermark("timestamp", lateness)
+    return start_tick_daily_rollup(message_ticks(records), rollup_path, checkpoint_root,
+                                   trigger, lateness, state_store)
+
+
+def start_tick_daily_rollup(ticks: DataFrame, rollup_path: str, checkpoint_root: str,
+                            trigger: dict | None = None, lateness: str = CANDLE_LATENESS,
+                            state_store: str | None = ROCKSDB_STATE_STORE) -> StreamingQuery:
+    """The daily rollup of a stream of decoded ticks (see ``start_daily_rollup``)."""
+    timed = ticks.withWatermark("timestamp", lateness)
     last = F.max_by(F.struct("timestamp", "symbol", "place", "price", "volume",
                              "top_tier_volume", "market_cap", "percentage_change"),
                     F.struct(*[F.col(c) for c in FEED_ORDER]))
-    rollup = (ticks.groupBy("name", F.window("timestamp", "1 day").alias("_day"))
+    rollup = (timed.groupBy("name", F.window("timestamp", "1 day").alias("_day"))
                    .agg(last.alias("_last"))
                    .select(F.col("_day.start").alias("timestamp"), "name", "_last.symbol",
                            "_last.place", "_last.price", "_last.volume", "_last.top_tier_volume",
@@ -147,7 +155,7 @@ def start_daily_rollup(records: DataFrame, rollup_path: str, checkpoint_root: st
     writer = (_writer(rollup, f"{checkpoint_root}/daily", trigger,
                       f"daily-{_tag(checkpoint_root)}")
               .format("parquet").option("path", rollup_path).outputMode("append"))
-    with _session_setting(records.sparkSession, STATE_STORE_SETTING, state_store):
+    with _session_setting(ticks.sparkSession, STATE_STORE_SETTING, state_store):
         return writer.start()
 
 
@@ -204,7 +212,8 @@ def _await_first_commit(spark: SparkSession, sink_path: str, writers: Sequence[S
 
 
 def run_pipeline(records: DataFrame, root: str, trigger: dict | None = None,
-                 console: bool = False, candles_from_ticks: bool = False) -> list[StreamingQuery]:
+                 console: bool = False, candles_from_ticks: bool = False,
+                 daily_rollup: bool = False) -> list[StreamingQuery]:
     """Start the whole live job off one record stream and wait for it.
 
     Ticks and rejects land under ``root/ticks`` and ``root/rejects``, closed
@@ -220,6 +229,8 @@ def run_pipeline(records: DataFrame, root: str, trigger: dict | None = None,
     exactly-once. The candles start once the tick sink has committed its
     first batch (under a run-to-completion trigger, once the ingest has
     caught up); if the ingest lands nothing, there are no candles to build.
+    With ``daily_rollup`` the closed days also land under ``root/daily``,
+    fed the same way as the candles.
     """
     checkpoints = f"{root}/checkpoints"
     queries = start_quote_ingest(records, f"{root}/ticks", f"{root}/rejects", checkpoints,
@@ -231,9 +242,14 @@ def run_pipeline(records: DataFrame, root: str, trigger: dict | None = None,
         if _await_first_commit(spark, f"{root}/ticks", queries):
             ticks = read_tick_files(spark, f"{root}/ticks")
             queries.append(start_tick_candles(ticks, f"{root}/candles", checkpoints, trigger))
+            if daily_rollup:
+                queries.append(start_tick_daily_rollup(ticks, f"{root}/daily", checkpoints,
+                                                       trigger))
     else:
         queries.append(start_candle_stream(records, f"{root}/candles", checkpoints,
                                            trigger=trigger))
+        if daily_rollup:
+            queries.append(start_daily_rollup(records, f"{root}/daily", checkpoints, trigger))
     if console:
         queries.append(start_console(message_ticks(records), "append", trigger))
         queries.append(start_live_candles_console(records, trigger))

@@ -218,11 +218,13 @@ def test_pipeline_can_build_candles_from_landed_ticks(spark):
     _split_records(os.path.join(data_dir("sf0.01"), "quote_messages.parquet"), folder, 3)
     shared, separate = tempfile.mkdtemp(prefix="shared-"), tempfile.mkdtemp(prefix="separate-")
     run_pipeline(read_record_files(spark, folder), shared, trigger=UNTIL_CAUGHT_UP,
-                 candles_from_ticks=True)
-    run_pipeline(read_record_files(spark, folder), separate, trigger=UNTIL_CAUGHT_UP)
+                 candles_from_ticks=True, daily_rollup=True)
+    run_pipeline(read_record_files(spark, folder), separate, trigger=UNTIL_CAUGHT_UP,
+                 daily_rollup=True)
     got = spark_rows(spark.read.parquet(f"{shared}/candles"))
     assert got
     assert_same_bag(got, spark_rows(spark.read.parquet(f"{separate}/candles")))
+    assert os.path.isdir(f"{shared}/daily") and os.path.isdir(f"{separate}/daily")
 
 
 def test_daily_rollup_appends_closed_days(spark):
