@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,8 +29,6 @@ def build_session(app_name: str = "candlewick", master: str | None = None,
     for key, value in JOB_SETTINGS.items():
         builder = builder.config(key, value)
     builder = builder.config("spark.ui.enabled", "false")
-    # Lineage cuts (``materialize``) are deleted once nothing refers to them.
-    builder = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     for key, value in (extra or {}).items():
@@ -69,9 +66,10 @@ def shared_dir(spark: SparkSession) -> str:
     if current:
         return current.rstrip("/")
     if spark.sparkContext.master.startswith("local"):
-        # A local session runs on one machine, so a folder of its own is shared
-        # by every task; clusters must name a shared folder instead.
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="candlewick-"))
+        # One machine runs every task, so a folder beside the tables is shared;
+        # clusters must name their shared folder.
+        folder = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/.candlewick"
+        spark.sparkContext.setCheckpointDir(folder)
         return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise RuntimeError(
         "spark.checkpoint.dir is not set; point it at a folder every executor can reach")
@@ -83,12 +81,20 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+    """Compute ``df`` once into Parquet files in the shared folder and read them back.
 
     For an intermediate result that a plan reads twice (a scan and a join
     back to its own summary): without it each read recomputes the whole
-    input. The checkpoint is reliable, so a lost executor costs a re-read
-    of the stored files, not a recomputation.
+    input. A lost executor costs a re-read of the stored files, not a
+    recomputation; later reads take only the columns they need; and a join
+    on the stored rows gets its own shuffle, which adaptive execution can
+    split where one key holds most rows. The files are deleted when the
+    application ends.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    location = run_dir(spark, "stored")
+    df.write.parquet(location)
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(path)
+    return spark.read.schema(df.schema).parquet(location)
