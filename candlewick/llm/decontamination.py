@@ -28,7 +28,7 @@ WINDOW = 10
 
 #: Benchmark text searched for in one pass over the corpus; its tables, some
 #: tens of times as large, are held by every task.
-PASS_BYTES = 4 << 20
+PASS_BYTES = 1 << 20
 
 #: Digits, lower-case letters and everything beyond ASCII make up words.
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -56,13 +56,14 @@ class WuManber:
         self.block = min(2, self.reach)
         self.shift: dict[tuple[str, ...], int] = {}
         # Patterns by the block their first ``reach`` words end in, then by first block.
-        self.buckets: dict[tuple, dict[tuple, list]] = defaultdict(lambda: defaultdict(list))
+        self.buckets: dict[tuple, dict[tuple, list]] = {}
         for pattern in patterns:
             for stop in range(self.block, self.reach + 1):
                 block = pattern[stop - self.block:stop]
                 self.shift[block] = min(self.shift.get(block, self.reach), self.reach - stop)
             last = pattern[self.reach - self.block:self.reach]
-            self.buckets[last][pattern[:self.block]].append(pattern)
+            bucket = self.buckets.setdefault(last, {})
+            bucket.setdefault(pattern[:self.block], []).append(pattern)
 
     def find(self, words: list[str]) -> Iterator[tuple[int, tuple[str, ...]]]:
         """Start and pattern of every occurrence, in order of start."""
@@ -124,11 +125,12 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text",
     def search(part: int):
         # Rows of one pass: about ``pass_bytes`` of text, dealt by its digest.
         own = items.where(F.pmod(F.xxhash64("passage"), F.lit(passes)) == part)
-        shared = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in own.collect()])
+        shared = docs.sparkSession.sparkContext.broadcast(
+            _searchers([tuple(r) for r in own.collect()], window))
 
         @F.pandas_udf(found)
         def scan(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-            owners, searchers = _searchers(shared.value, window)
+            owners, searchers = shared.value
             for texts in batches:
                 rows = []
                 for words in map(words_of, texts):
@@ -156,9 +158,9 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, text: str = "text",
             F.concat("_hits.spans", "_more.spans").alias("spans"),
             F.array_sort(F.array_union("_hits.items", "_more.items")).alias("items"),
         )).drop("_more")
-    span = lambda s: F.struct(s[0].alias("start"), s[1].alias("stop"))
     return (out.withColumn("n_words", F.col("_hits.n_words"))
-               .withColumn("hit_spans", F.transform("_hits.spans", span))
+               .withColumn("hit_spans", F.transform(
+                   "_hits.spans", lambda s: F.struct(s[0].alias("start"), s[1].alias("stop"))))
                .withColumn("hit_items", F.col("_hits.items")).drop("_hits"))
 
 
