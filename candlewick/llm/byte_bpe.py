@@ -105,7 +105,10 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class PieceIds(dict):
-    """Ids by piece; a new piece is merged once and remembered while there is room."""
+    """Ids by piece; a new piece is merged once and remembered while there is room.
+
+    It is broadcast empty and stays with the worker from task to task.
+    """
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
@@ -127,11 +130,11 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token
     Control strings in a text are ordinary text. A null text has no tokens,
     like an empty one. A column already named ``ids`` is replaced.
     """
-    shared = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    shared = df.sparkSession.sparkContext.broadcast(PieceIds(read_ranks(ranks_path)))
 
     @F.pandas_udf("binary")
     def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        pieces, split = PieceIds(shared.value), regex.compile(pattern).findall
+        pieces, split = shared.value, regex.compile(pattern).findall
         for texts in batches:
             yield pd.Series([
                 np.fromiter(chain.from_iterable(map(pieces.__getitem__, split(x or ""))),
@@ -144,11 +147,12 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token
 def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids",
            decoded: str = "decoded") -> DataFrame:
     """``df`` with the bytes that the packed ids stand for; null ids give no bytes."""
-    shared = df.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
+    shared = df.sparkSession.sparkContext.broadcast(
+        {rank: token for token, rank in read_ranks(ranks_path).items()})
 
     @F.pandas_udf("binary")
     def unpack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tokens = {rank: token for token, rank in shared.value.items()}
+        tokens = shared.value
         for packed in batches:
             yield pd.Series([
                 b"".join(map(tokens.__getitem__, np.frombuffer(x or b"", "<u4").tolist()))
@@ -159,7 +163,7 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids",
 
 def token_count(ids: str = "token_ids"):
     """Tokens in a column of packed ids."""
-    return F.length(F.col(f"`{ids}`")).cast("long") / F.lit(4)
+    return (F.length(F.col(f"`{ids}`")) / 4).cast("long")
 
 
 def document_tokens(spark: SparkSession, data_dir: str,
@@ -172,6 +176,6 @@ def document_tokens(spark: SparkSession, data_dir: str,
     path = ranks_path or default_vocabulary()
     docs = read_table(prepare(spark), data_dir, "documents").select("doc_id", "text")
     coded = decode(encode(docs, path), path)
-    return coded.select("doc_id", token_count().cast("long").alias("n_tokens"),
+    return coded.select("doc_id", token_count().alias("n_tokens"),
                         F.sha2("token_ids", 256).alias("ids_sha256"),
                         F.sha2("decoded", 256).alias("decoded_sha256"))
