@@ -3,8 +3,7 @@
 A conversation becomes one text of blocks, one block for each run of turns by
 the same role::
 
-    <|im_start|>role
-    first turn<|im_sep|>next turn of the same role<|im_end|>
+    <|im_start|>role<|im_sep|>first turn<|im_sep|>next turn of that role<|im_end|>
 
 The text is kept as segments, each with a flag that tells whether the model
 is trained to produce it: joined, they are the formatted text; the flags are
@@ -16,14 +15,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>\n"
+START, SEPARATOR, END = "<|im_start|>", "<|im_sep|>", "<|im_end|>"
 
 #: Role whose turns the model learns to write.
 LEARNED_ROLE = "assistant"
 
-#: Strings that this or another chat template treats as control tokens, after
-#: their first character: <|...|>, <s>, </s>, <<SYS>>, [INST] and [/INST].
-_CONTROL = r"(\||/?s>|<SYS>>|<\\\\*/SYS>>|/?INST\])"
+#: What follows the first character of the strings that this or another chat
+#: template treats as control tokens: <|...|>, <s>, </s>, <<SYS>>, <</SYS>>,
+#: [INST] and [/INST].
+_CONTROL = r"(?=\||/?s>|</?SYS>>|/?INST\])"
 
 
 def escape(text: Column) -> Column:
@@ -32,11 +32,11 @@ def escape(text: Column) -> Column:
     A string that already has backslashes there gets one more, so
     :func:`unescape` restores any text exactly.
     """
-    return F.regexp_replace(text, r"([<\[])(\\*)(?=\||/?s>|<SYS>>|</SYS>>|/?INST\])", r"$1\\$2")
+    return F.regexp_replace(text, r"([<\[])(\\*)" + _CONTROL, r"$1\\$2")
 
 
 def unescape(text: Column) -> Column:
-    return F.regexp_replace(text, r"([<\[])\\(\\*)(?=\||/?s>|<SYS>>|</SYS>>|/?INST\])", r"$1$2")
+    return F.regexp_replace(text, r"([<\[])\\(\\*)" + _CONTROL, r"$1$2")
 
 
 def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn: str = "turn",
@@ -67,10 +67,9 @@ def format_conversations(turns: DataFrame, conversation: str = "conv_id", turn:
         F.slice("turns", start + 1,
                 F.coalesce(F.get("starts", k + 1), F.size("turns")) - start).alias("turns"))))
     rows = rows.withColumn("segments", F.flatten(F.transform("blocks", lambda block: F.concat(
-        F.array(segment(F.concat(F.lit(START), escape(block.role), F.lit("\n")))),
-        F.flatten(F.transform(block.turns, lambda t, i: F.filter(F.array(
-            segment(F.when(i > 0, F.lit(SEPARATOR)).otherwise(F.lit(""))),
-            segment(escape(t.text), block.role == learned)), lambda s: s.text != ""))),
+        F.array(segment(F.concat(F.lit(START), escape(block.role)))),
+        F.flatten(F.transform(block.turns, lambda t: F.array(
+            segment(F.lit(SEPARATOR)), segment(escape(t.text), block.role == learned)))),
         F.array(segment(F.lit(END)))))))
     return rows.select(conversation, "segments",
                        F.array_join("segments.text", "").alias("formatted"))
@@ -81,10 +80,9 @@ def parse_formatted(formatted: Column) -> Column:
     blocks = F.filter(F.split(formatted, r"<\|im_start\|>"), lambda b: b != "")
 
     def turns(block: Column) -> Column:
-        role = F.substring_index(block, "\n", 1)
-        body = F.regexp_replace(F.substr(block, F.length(role) + 2), r"<\|im_end\|>\n\z", "")
-        return F.transform(F.split(body, r"<\|im_sep\|>"), lambda t: F.struct(
-            unescape(role).alias("role"), unescape(t).alias("text")))
+        parts = F.split(F.regexp_replace(block, r"<\|im_end\|>\z", ""), r"<\|im_sep\|>")
+        return F.transform(F.slice(parts, 2, F.size(parts)), lambda t: F.struct(
+            unescape(parts[0]).alias("role"), unescape(t).alias("text")))
 
     return F.flatten(F.transform(blocks, turns))
 
