@@ -40,12 +40,14 @@ def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _between_groups(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int,
-                    parity: int) -> DataFrame:
+                    parity: int, meeting: int | None = None) -> DataFrame:
     """Pairs that share a bucket, lie in different groups and may be alike.
 
     In a bucket, every document outside its first group meets all documents of
     other groups. The parity sketches of two sets differ in at most as many
     bits as the sets do in shingles, so a pair that differs in too many is out.
+    In a numbered ``meeting`` they only meet one member of the first group,
+    another one each time.
     """
     groups = connected_components(links)
     placed = materialize(members.join(groups, "node", "left")
@@ -56,6 +58,11 @@ def _between_groups(members: DataFrame, sets: DataFrame, links: DataFrame, perce
     placed = materialize(placed.join(split, "key").join(
         sets.select("node", F.size("hashes").alias("n"), "parity"), "node"))
     a, b = placed.where("group != main").alias("a"), placed.alias("b")
+    if meeting is not None:
+        drawn = F.min(F.struct(F.xxhash64("node", F.lit(meeting)).alias("draw"), "node", "group", "n",
+                               "parity"))
+        b = materialize(placed.where("group = main").groupBy("key").agg(drawn.alias("one"))
+                              .select("key", "one.*")).alias("b")
     different = sum((F.bit_count(F.get("a.parity", F.lit(i)).bitwiseXOR(F.get("b.parity", F.lit(i))))
                      for i in range(parity)), F.lit(0))
     sizes = F.col("a.n") + F.col("b.n")
@@ -67,16 +74,21 @@ def _between_groups(members: DataFrame, sets: DataFrame, links: DataFrame, perce
                      F.col("b.group").alias("group"), (different / sizes).alias("distance")))
 
 
-def linked_groups(members: DataFrame, sets: DataFrame, percent: int, parity: int) -> DataFrame:
+def linked_groups(members: DataFrame, sets: DataFrame, percent: int, parity: int,
+                  meetings: int = 0) -> DataFrame:
     """``node`` and ``component`` of every node linked with another.
 
     ``members`` come from :func:`shared_buckets`. ``sets`` holds for each of
     their nodes the distinct ``hashes`` of its set and a ``parity`` sketch of
     that many 64-bit words. Sets are linked that are ``percent`` alike, the
-    common ones measured against all.
+    common ones measured against all. Where groups of thousands of near copies
+    are usual, some ``meetings`` first join most of each group in linear time.
     """
     met = members.where("node != hub").groupBy(F.col("node").alias("a")).agg(F.min("hub").alias("b"))
     links = _confirm(met, sets, percent)
+    for number in range(meetings):
+        pairs = _between_groups(members, sets, links, percent, parity, number)
+        links = links.union(_confirm(pairs.select("a", "b").distinct(), sets, percent))
     # First the likeliest pair between a node and each other group, then all that remain.
     likeliest = (_between_groups(members, sets, links, percent, parity).groupBy("a", "group")
                  .agg(F.min(F.struct("distance", "b")).alias("best")).select("a", "best.b"))
