@@ -10,10 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-#: Characters that only decorate a number on the page: white space, the
-#: dollar sign, thousands commas and the percent sign.
-DECORATION = r"[\s$,%]"
+#: Characters that only decorate a number on the page: white space (the
+#: non-breaking kind of web pages too), the dollar sign, thousands commas and
+#: the percent sign.
+DECORATION = r"[\s\p{Z}$,%]"
 
 #: A signed decimal with an optional exponent (upper-cased input).
 NUMBER = r"[+-]?(?:\d+\.?\d*|\.\d+)(?:E[+-]?\d+)?"
@@ -46,6 +48,16 @@ def _scaled(text: Column, suffixes: dict[str, float]) -> Column:
                   number.try_cast("double") * F.coalesce(scale, F.lit(1.0)))
 
 
+def parse_json(c: Column | str, schema: T.DataType) -> Column:
+    """JSON text read by ``schema``, or null unless the whole text is one value.
+
+    Spark stops reading at the end of the first value. Inside brackets,
+    anything that follows it breaks the array or adds to it.
+    """
+    whole = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), T.ArrayType(schema))
+    return F.when(F.size(whole) == 1, F.get(whole, 0))
+
+
 def parse_amount(c: Column | str) -> Column:
     """Money text to a double: ``$ 8.20 M`` is 8.2e6, ``12.34k`` is 12340.
 
@@ -100,7 +112,7 @@ def compat_percent(c: Column | str) -> Column:
 
 def parse_grouped_number(c: Column | str) -> Column:
     """``"42,272.5"`` to 42272.5; exponents allowed; anything else null."""
-    text = F.upper(F.regexp_replace(_col(c), r"[,\s]", ""))
+    text = F.upper(F.regexp_replace(_col(c), r"[,\s\p{Z}]", ""))
     return F.when(text.rlike(f"^{NUMBER}$"), text.try_cast("double"))
 
 
@@ -109,7 +121,7 @@ def parse_suffixed_volume(c: Column | str) -> Column:
 
     Commas are removed and a K, M or B suffix in either case scales the number.
     """
-    text = F.upper(F.regexp_replace(_col(c), r"[,\s]", ""))
+    text = F.upper(F.regexp_replace(_col(c), r"[,\s\p{Z}]", ""))
     return _scaled(text, {k: SUFFIX_SCALE[k] for k in ("K", "M", "B")})
 
 

@@ -17,6 +17,7 @@ from candlewick.functions.parsing import (
     compat_percent,
     parse_amount,
     parse_percent,
+    parse_json,
     parse_place,
     split_name,
 )
@@ -43,9 +44,9 @@ def decode_messages(records: DataFrame, value: str = "value") -> DataFrame:
 
     ``message`` is null-free only for JSON objects; its ``data`` is null for
     anything that is not an object with an array ``data`` (truncated JSON,
-    bare strings, arrays). ``payload_time`` is the parsed snapshot time.
+    bare strings, arrays, an object followed by other text). ``payload_time`` is the parsed snapshot time.
     """
-    message = F.from_json(F.col(value).cast("string"), SNAPSHOT_MESSAGE)
+    message = parse_json(F.col(value).cast("string"), SNAPSHOT_MESSAGE)
     return (records
             .withColumn("message", message)
             .withColumn("payload_time",

@@ -29,11 +29,11 @@ def filter_names(df: DataFrame, names: Sequence[str] | None, column: str = "name
 DAY_PARTITION = "day"
 
 
-def _utc_date(instant: dt.datetime) -> dt.date:
-    """The UTC calendar date of an instant; a naive instant is taken as UTC."""
+def _utc(instant: dt.datetime) -> dt.datetime:
+    """An instant in UTC; a naive one is taken as UTC, whatever the machine's zone."""
     if instant.tzinfo is None:
-        return instant.date()
-    return instant.astimezone(dt.timezone.utc).date()
+        return instant.replace(tzinfo=dt.timezone.utc)
+    return instant.astimezone(dt.timezone.utc)
 
 
 def _days(df: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
@@ -42,17 +42,17 @@ def _days(df: DataFrame, first: dt.datetime, last: dt.datetime) -> DataFrame:
     if DAY_PARTITION not in df.columns:
         return df
     day = F.col(DAY_PARTITION)
-    return df.where((day >= F.lit(_utc_date(first))) & (day <= F.lit(_utc_date(last))))
+    return df.where((day >= F.lit(_utc(first).date())) & (day <= F.lit(_utc(last).date())))
 
 
 def filter_at(df: DataFrame, instant: dt.datetime, column: str = "timestamp") -> DataFrame:
     """Rows stamped exactly at ``instant``."""
-    return _days(df, instant, instant).where(F.col(column) == F.lit(instant))
+    return _days(df, instant, instant).where(F.col(column) == F.lit(_utc(instant)))
 
 
 def filter_minute(df: DataFrame, minute: dt.datetime, column: str = "timestamp") -> DataFrame:
     """Rows in the half-open minute ``[minute, minute + 1 minute)``."""
-    start = minute.replace(second=0, microsecond=0)
+    start = _utc(minute).replace(second=0, microsecond=0)
     end = start + dt.timedelta(minutes=1)
     return (_days(df, start, end - dt.timedelta(microseconds=1))
             .where((F.col(column) >= F.lit(start)) & (F.col(column) < F.lit(end))))
@@ -62,12 +62,12 @@ def filter_between(df: DataFrame, start: dt.datetime, end: dt.datetime,
                    column: str = "timestamp") -> DataFrame:
     """Rows with ``start <= column <= end``, both ends inclusive."""
     return (_days(df, start, end)
-            .where((F.col(column) >= F.lit(start)) & (F.col(column) <= F.lit(end))))
+            .where((F.col(column) >= F.lit(_utc(start))) & (F.col(column) <= F.lit(_utc(end)))))
 
 
 def filter_year_to_date(df: DataFrame, as_of: dt.datetime, column: str = "timestamp") -> DataFrame:
-    """Rows from January 1 of ``as_of``'s year to ``as_of``, both inclusive."""
-    start = dt.datetime(as_of.year, 1, 1, tzinfo=as_of.tzinfo)
+    """Rows from January 1 of ``as_of``'s year in UTC to ``as_of``, both inclusive."""
+    start = dt.datetime(_utc(as_of).year, 1, 1, tzinfo=dt.timezone.utc)
     return filter_between(df, start, as_of, column)
 
 

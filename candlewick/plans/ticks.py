@@ -383,8 +383,7 @@ def dedup_ticks(spark: SparkSession, data_dir: str, table: str = MARKET_TICKS) -
     swapped in with one catalog update, so readers never see a partial table.
     """
     clean = deduplicated_ticks(ticks(spark, data_dir))
-    replace_table(spark, clean, table, run_dir(spark, "dedup_ticks"))
-    return spark.table(table)
+    return spark.read.parquet(replace_table(spark, clean, table, run_dir(spark, "dedup_ticks")))
 
 
 #: One row per seq.

@@ -8,6 +8,7 @@ update, so readers see the old or the new table, never a partial one.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,7 +50,8 @@ def write_by_day(df: DataFrame, path: str, time_column: str = "timestamp") -> No
 
 
 def table_exists(spark: SparkSession, name: str) -> bool:
-    return spark.catalog.tableExists(name)
+    """Whether the catalog has such a table; a temporary view of that name is none."""
+    return spark.catalog.tableExists(name) and not spark.catalog.getTable(name).isTemporary
 
 
 def ensure_table(spark: SparkSession, name: str, like: DataFrame, location: str) -> bool:
@@ -70,14 +72,37 @@ def append_table(df: DataFrame, name: str) -> None:
     df.write.insertInto(name)
 
 
-def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str) -> str:
+def newest_version(spark: SparkSession, name: str, root: str, before: int) -> str | None:
+    """Folder of the newest complete numbered version of a table, below ``before``.
+
+    Found on storage, so a new process finds what an earlier one published
+    even when its session catalog is empty.
+    """
+    jvm = spark.sparkContext._jvm
+    folder = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{name.replace('.', '_')}")
+    fs = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return None
+    found = []
+    for status in fs.listStatus(folder):
+        number = re.match(r"v-(\d+)-", status.getPath().getName())
+        if number and int(number[1]) < before and fs.exists(
+                jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            found.append((int(number[1]), status.getPath().toString()))
+    return max(found)[1] if found else None
+
+
+def replace_table(spark: SparkSession, df: DataFrame, name: str, root: str,
+                  version: int | None = None) -> str:
     """Publish ``df`` as the new content of table ``name``, atomically.
 
     The rows are written to a new folder below ``root``; only after that
     write has committed is the catalog entry pointed at it. Earlier versions
-    are left in place for readers that still hold them. Returns the folder.
+    are left in place for readers that still hold them. A ``version`` number
+    lets :func:`newest_version` find the folder again. Returns the folder.
     """
-    location = f"{root.rstrip('/')}/{name.replace('.', '_')}/v-{uuid.uuid4().hex}"
+    tag = uuid.uuid4().hex if version is None else f"{version:012d}-{uuid.uuid4().hex[:12]}"
+    location = f"{root.rstrip('/')}/{name.replace('.', '_')}/v-{tag}"
     df.write.mode("errorifexists").parquet(location)
     if table_exists(spark, name):
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 from candlewick.operators.candles import ohlc
 from candlewick.operators.ingest import message_rejects, message_ticks
 from candlewick.operators.latest import latest_by
-from candlewick.sources.tables import remove_folder, replace_table, write_jdbc
+from candlewick.sources.tables import newest_version, remove_folder, replace_table, write_jdbc
 from candlewick.streaming.sources import read_tick_files
 
 #: Decoded ticks are ordered by payload time, then by their place in the feed.
@@ -261,21 +261,24 @@ def run_pipeline(records: DataFrame, root: str, trigger: dict | None = None,
 KEPT_VERSIONS = 2
 
 
-def merge_latest(spark: SparkSession, batch: DataFrame, table: str, root: str,
+def merge_latest(spark: SparkSession, batch: DataFrame, table: str, root: str, epoch: int,
                  order: Sequence[str] = FEED_ORDER) -> str:
-    """Fold one micro-batch of ticks into the latest-quote table.
+    """Fold micro-batch number ``epoch`` of ticks into the latest-quote table.
 
     The new table is the latest row per name over the stored rows and the
     batch, so merging the same batch twice changes nothing. The table has one
     row per name, whatever the feed volume, and is swapped in atomically.
+    The stored rows are those of the newest earlier batch found on storage,
+    so a job restarted in a new process goes on from where it stopped.
     Returns the folder of the new version.
     """
     columns = [c for c in batch.columns if c != "name"]
     fresh = latest_by(batch, ["name"], order, columns)
-    if spark.catalog.tableExists(table):
-        fresh = fresh.unionByName(spark.table(table))
+    stored = newest_version(spark, table, root, epoch)
+    if stored:
+        fresh = fresh.unionByName(spark.read.parquet(stored))
     merged = latest_by(fresh, ["name"], order, columns)
-    return replace_table(spark, merged.select("name", *columns), table, root)
+    return replace_table(spark, merged.select("name", *columns), table, root, epoch)
 
 
 def start_latest_quotes(spark: SparkSession, records: DataFrame, table: str, root: str,
@@ -284,12 +287,13 @@ def start_latest_quotes(spark: SparkSession, records: DataFrame, table: str, roo
 
     Each micro-batch publishes a new version of the table; the query deletes
     the versions it wrote itself once ``KEPT_VERSIONS`` newer ones exist, so
-    a long-running query keeps a bounded number of folders.
+    a long-running query keeps a bounded number of folders. Versions of an
+    earlier process stay.
     """
     written: list[str] = []
 
-    def merge(batch: DataFrame, _epoch: int) -> None:
-        written.append(merge_latest(spark, batch, table, root))
+    def merge(batch: DataFrame, epoch: int) -> None:
+        written.append(merge_latest(spark, batch, table, root, epoch))
         while len(written) > KEPT_VERSIONS:
             remove_folder(spark, written.pop(0))
 

@@ -3,6 +3,7 @@
 import datetime as dt
 import json
 import os
+import shutil
 import tempfile
 
 import pyarrow as pa
@@ -185,6 +186,21 @@ def test_latest_quotes_keep_a_bounded_number_of_versions(spark):
     assert spark.table(table).count() == ticks.select("name").distinct().count()
 
 
+def test_latest_quotes_survive_a_restart_without_the_session_catalog(spark):
+    parts, folder = tempfile.mkdtemp(prefix="parts-"), tempfile.mkdtemp(prefix="records-")
+    _split_records(os.path.join(data_dir("sf0.01"), "quote_messages.parquet"), parts, 4)
+    out, table = tempfile.mkdtemp(prefix="latest-"), "latest_quotes_restart_test"
+    files = sorted(f for f in os.listdir(parts) if f.endswith(".parquet"))
+    for added in (files[:-1], files[-1:]):
+        for name in added:
+            shutil.copy(f"{parts}/{name}", folder)
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        await_queries([start_latest_quotes(spark, read_record_files(spark, folder), table,
+                                           f"{out}/tables", f"{out}/chk", trigger=UNTIL_CAUGHT_UP)])
+    ticks = message_ticks(spark.read.parquet(parts))
+    assert spark.table(table).count() == ticks.select("name").distinct().count()
+
+
 def test_closed_stream_candles_equal_batch_candles(spark):
     folder = data_dir("sf0.01")
     streamed = live_candle_stream(spark, folder)
