@@ -36,17 +36,18 @@ class LanguageModel:
     """Log frequencies of words and n-grams in each language."""
 
     def __init__(self, languages: list[str], words: pd.DataFrame, grams: pd.DataFrame):
+        """``words`` and ``grams``: a ``term`` and its count in each language, by row."""
         self.languages = languages
         self.words, self.new_word = self._logs(words)
         self.grams, self.new_gram = self._logs(grams)
 
     def _logs(self, counts: pd.DataFrame) -> tuple[dict[str, tuple], tuple]:
         """Smoothed log frequencies by term, and those of a term never seen."""
-        table = (counts.pivot(index="term", columns="label", values="n")
-                       .reindex(columns=self.languages).fillna(0.0) + 0.5)
-        total = np.log(table.sum().to_numpy() + 1.0)
-        logs = np.log(table.to_numpy(dtype=float)) - total
-        return dict(zip(table.index, map(tuple, logs), strict=True)), tuple(math.log(0.5) - total)
+        table = counts[self.languages].to_numpy(dtype=float) + 0.5
+        total = np.log(table.sum(axis=0) + 1.0)
+        logs = (np.log(table) - total).tolist()
+        return (dict(zip(counts["term"], map(tuple, logs), strict=True)),
+                tuple((math.log(0.5) - total).tolist()))
 
     def score(self, word: str) -> tuple[float, ...]:
         if word in self.words:
@@ -58,7 +59,7 @@ class LanguageModel:
                 if known or size == 1:
                     votes.append(known or self.new_gram)
                     break
-        return tuple(np.mean(votes, axis=0))
+        return tuple(sum(logs) / len(votes) for logs in zip(*votes, strict=True))
 
 
 def train_languages(labelled: DataFrame, text: str = "text", language: str = "lang",
@@ -77,12 +78,15 @@ def train_languages(labelled: DataFrame, text: str = "text", language: str = "la
         F.sequence(F.lit(1), F.lit(LONGEST_GRAM)), lambda size: F.transform(
             F.sequence(F.lit(1), F.greatest(F.length(padded) - size + 1, F.lit(1))),
             lambda start: F.substr(padded, start, size)))))
-    parts = (words.select("label", "n", grams.alias("term"))
-                  .groupBy("term", "label").agg(F.sum("n").alias("n")))
-    known = [counts.where(F.col("n") >= KNOWN_FROM).select("term", "label", "n").toPandas()
+    parts = words.select("label", "n", grams.alias("term"))
+    languages = sorted(r[0] for r in words.select("label").distinct().collect())
+    by_language = [F.sum(F.when(F.col("label") == name, F.col("n")).otherwise(0)).alias(name)
+                   for name in languages]
+    known = [counts.groupBy("term").agg(F.sum("n").alias("_all"), *by_language)
+                   .where(F.col("_all") >= KNOWN_FROM).drop("_all").toPandas()
              for counts in (words.withColumnRenamed("word", "term"), parts)]
     words.unpersist()
-    return LanguageModel(sorted(set(known[1]["label"])), *known)
+    return LanguageModel(languages, *known)
 
 
 def identify_language(df: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
