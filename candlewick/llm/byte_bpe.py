@@ -15,8 +15,8 @@ from __future__ import annotations
 
 import base64
 import os
+import struct
 from collections.abc import Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -35,7 +35,7 @@ SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"
 MAX_VOCABULARY_BYTES = 64 << 20
 
 #: Pieces a worker remembers, and the longest piece worth remembering.
-REMEMBERED_PIECES, REMEMBERED_BYTES = 500_000, 64
+REMEMBERED_PIECES, REMEMBERED_BYTES = 1_000_000, 64
 
 _NO_PAIR = 1 << 62
 
@@ -105,7 +105,7 @@ def merge_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
 
 
 class PieceIds(dict):
-    """Ids by piece; a new piece is merged once and remembered while there is room.
+    """Packed ids by piece; a new piece is merged once and remembered while there is room.
 
     It is broadcast empty and stays with the worker from task to task.
     """
@@ -114,8 +114,9 @@ class PieceIds(dict):
         super().__init__()
         self.ranks = ranks
 
-    def __missing__(self, piece: str) -> list[int]:
+    def __missing__(self, piece: str) -> bytes:
         ids = merge_piece(piece.encode("utf-8"), self.ranks)
+        ids = struct.pack(f"<{len(ids)}I", *ids)
         if len(piece) <= REMEMBERED_BYTES:
             if len(self) >= REMEMBERED_PIECES:
                 self.clear()
@@ -136,10 +137,8 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", ids: str = "token
     def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         pieces, split = shared.value, regex.compile(pattern).findall
         for texts in batches:
-            yield pd.Series([
-                np.fromiter(chain.from_iterable(map(pieces.__getitem__, split(x or ""))),
-                            "<u4").tobytes()
-                for x in texts], dtype=object)
+            yield pd.Series([b"".join(map(pieces.__getitem__, split(x or ""))) for x in texts],
+                            dtype=object)
 
     return df.withColumn(ids, pack(F.col(f"`{text}`")))
 
