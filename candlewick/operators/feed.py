@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from candlewick.operators.ingest import decode_messages
+from candlewick.operators.spreading import join_summary
 from candlewick.session import materialize
 
 #: Records per block of the offset-ordered scan.
@@ -130,17 +131,17 @@ def collector_gaps(records: DataFrame, max_gap_seconds: float = 60) -> DataFrame
 def redelivered(records: DataFrame) -> DataFrame:
     """Every record that repeats the exact payload bytes of a lower offset.
 
-    Copies are grouped per partition by their bytes; null payloads are never
-    grouped. The group summary is aggregated before the shuffle, and the
-    join back is left to adaptive execution, which splits a hot payload
-    (say, a heartbeat string sent many times) across tasks.
+    Copies are grouped per partition by the SHA-256 digest of their bytes, so
+    the payloads themselves are not shuffled; null payloads are never grouped.
+    A hot payload (say, a heartbeat string sent many times) is counted before
+    the shuffle, and its records are spread over many tasks for the join back.
     """
     valued = records.where(F.col("value").isNotNull()).select(
-        "kafka_partition", "kafka_offset", "value")
-    groups = (valued.groupBy("kafka_partition", "value")
+        "kafka_partition", "kafka_offset", F.sha2("value", 256).alias("digest"))
+    groups = (valued.groupBy("kafka_partition", "digest")
                     .agg(F.min("kafka_offset").alias("first_offset"),
                          F.count(F.lit(1)).alias("copies"))
                     .where(F.col("copies") > 1))
-    return (valued.join(groups, ["kafka_partition", "value"])
+    return (join_summary(valued, groups, ["kafka_partition", "digest"], ["kafka_offset"])
                   .where(F.col("kafka_offset") != F.col("first_offset"))
                   .select("kafka_partition", "kafka_offset", "first_offset", "copies"))

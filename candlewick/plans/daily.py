@@ -30,6 +30,7 @@ from candlewick.operators.selection import (
     filter_year_to_date,
     sort_key,
 )
+from candlewick.operators.spreading import join_summary
 from candlewick.session import prepare
 from candlewick.sources.tables import DAILY_QUOTES, read_table
 
@@ -402,14 +403,15 @@ def _caps_per_instant(rows: DataFrame) -> DataFrame:
 def market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each row's share of the total market cap of its exact instant.
 
-    Totals are aggregated per instant first (partially, before the shuffle)
-    and joined back, so a crowded instant is never gathered in one task.
+    Totals are aggregated per instant first (partially, before the shuffle).
+    For the join back, the rows of an instant are spread over many tasks, since
+    all assets may report at midnight.
     """
     rows = daily(spark, data_dir).where(F.col("timestamp").isNotNull())
     totals = _caps_per_instant(rows).select("timestamp", F.col("total_market_cap").alias("total"))
     share: Column = F.when(F.col("total") != 0, F.try_divide(F.col("market_cap"), F.col("total")))
-    return rows.join(totals, "timestamp").select("seq", "name", "timestamp", "market_cap",
-                                                 share.alias("share"))
+    return (join_summary(rows, totals, ["timestamp"], ["seq"])
+            .select("seq", "name", "timestamp", "market_cap", share.alias("share")))
 
 
 #: Share of the instant's total market cap.

@@ -57,12 +57,14 @@ def table_exists(spark: SparkSession, name: str) -> bool:
 def ensure_table(spark: SparkSession, name: str, like: DataFrame, location: str) -> bool:
     """Create an empty Parquet table shaped like ``like`` unless one exists.
 
-    An existing table is never replaced or emptied. Returns True when the
-    table was created by this call.
+    An existing table is never replaced or emptied, nor are files at
+    ``location``: where the catalog has forgotten a table (a new process with
+    an in-memory catalog), its stored rows are found again. Returns True when
+    the catalog entry was created by this call.
     """
     if table_exists(spark, name):
         return False
-    like.limit(0).write.mode("errorifexists").parquet(location)
+    like.limit(0).write.mode("ignore").parquet(location)
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} USING parquet LOCATION '{location}'")
     return True
 
