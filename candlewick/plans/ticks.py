@@ -9,7 +9,7 @@ written so that such copies change nothing.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,8 +95,6 @@ def _panel(c: DataFrame) -> DataFrame:
 
 #: Width of the panel candles in microseconds.
 PANEL_WIDTH_MICROS = 180_000_000
-#: How much a too-narrow edge range grows before the next try.
-EDGE_GROWTH = 4
 _EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
@@ -104,41 +102,26 @@ def _instant(micros: int) -> dt.datetime:
     return _EPOCH + dt.timedelta(microseconds=micros)
 
 
-def edge_stretch(t: DataFrame, newest: bool, build: Callable[[DataFrame], DataFrame],
-                 n: int = PANEL_ROWS, width_micros: int = PANEL_WIDTH_MICROS) -> DataFrame:
-    """``build`` applied to the oldest (or newest) stretch of ``t`` whose result
-    holds at least ``n`` rows, or to all of ``t`` when no shorter stretch does.
+def _edge(t: DataFrame, moments: DataFrame, newest: bool, width: int, n: int) -> DataFrame:
+    """Rows of ``t`` from the ``n`` oldest (or newest) ``moments`` on their side.
 
-    Each stretch is aligned to window boundaries, so whole windows fall
-    inside it, and every row ``build`` makes from outside it is older
-    (newer) than every row from inside: the first ``n`` rows of the stretch
-    are the first ``n`` overall. The time bounds come from a one-column
-    aggregate; each try reads only its stretch, whose time filter reaches
-    the scan (and prunes day partitions), and the stretch grows fourfold
-    until it holds ``n``.
+    ``moments`` has a column ``at`` in microseconds, each the start of ``width``
+    of them. Only the bounds reach the driver. The time filter reaches the scan
+    and prunes day partitions, so other columns are read for that stretch alone.
     """
-    timed = t.where(F.col("timestamp").isNotNull())
-    bounds = timed.agg(F.unix_micros(F.min("timestamp")).alias("lo"),
-                       F.unix_micros(F.max("timestamp")).alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return build(timed)
-    lo = bounds["lo"] // width_micros * width_micros
-    hi = bounds["hi"] // width_micros * width_micros + width_micros
-    windows = n
-    while True:
-        if newest:
-            start, end = max(lo, hi - windows * width_micros), hi
-        else:
-            start, end = lo, min(hi, lo + windows * width_micros)
-        found = build(filter_between(timed, _instant(start), _instant(end - 1)))
-        if (start, end) == (lo, hi) or found.count() >= n:
-            return found
-        windows *= EDGE_GROWTH
+    edge = (moments.orderBy(F.desc("at") if newest else F.asc("at")).limit(n)
+                   .agg(F.min("at").alias("first"), F.max("at").alias("last")).first())
+    if edge["first"] is None:
+        return t.limit(0)
+    return filter_between(t, _instant(edge["first"]), _instant(edge["last"] + width - 1))
 
 
 def edge_candles(t: DataFrame, newest: bool, n: int = PANEL_ROWS) -> DataFrame:
-    """Candles of the oldest (or newest) stretch of ``t`` holding at least ``n``."""
-    return edge_stretch(t, newest, lambda ticks_: ohlc(ticks_, order=TICK_ORDER), n)
+    """Candles of the windows that hold the ``n`` oldest (or newest) ones."""
+    timed = t.where(F.col("timestamp").isNotNull())
+    at = F.unix_micros("timestamp")
+    windows = timed.select((at - F.pmod(at, F.lit(PANEL_WIDTH_MICROS))).alias("at"), "name").distinct()
+    return ohlc(_edge(timed, windows, newest, PANEL_WIDTH_MICROS, n), order=TICK_ORDER)
 
 
 def candle_series(spark: SparkSession, data_dir: str,
@@ -301,8 +284,9 @@ ORDER BY price ASC NULLS LAST
 def change_rate_series(spark: SparkSession, data_dir: str,
                        names: Sequence[str] | None = None) -> DataFrame:
     """The oldest 50 change points across the selected names (comparison chart)."""
-    t = edge_stretch(filter_names(ticks(spark, data_dir), names), newest=False,
-                     build=lambda rows: rows)
+    timed = filter_names(ticks(spark, data_dir), names).where(F.col("timestamp").isNotNull())
+    moments = timed.select(F.unix_micros("timestamp").alias("at"))
+    t = _edge(timed, moments, newest=False, width=1, n=PANEL_ROWS)
     return (t.orderBy("timestamp", F.asc_nulls_last("name"), "seq").limit(PANEL_ROWS)
              .select(F.col("timestamp").alias("time"),
                      F.col("percentage_change").alias("change_rate"), "name"))
