@@ -46,8 +46,9 @@ def _between_groups(members: DataFrame, sets: DataFrame, links: DataFrame, perce
     In a bucket, every document outside its first group meets all documents of
     other groups. The parity sketches of two sets differ in at most as many
     bits as the sets do in shingles, so a pair that differs in too many is out.
-    In a numbered ``meeting`` they only meet one member of the first group,
-    another one each time.
+    In a numbered ``meeting`` they only meet one member of the first group and
+    one from outside it, others each time, so a second large group of the
+    bucket comes together as well.
     """
     groups = connected_components(links)
     placed = materialize(members.join(groups, "node", "left")
@@ -61,7 +62,7 @@ def _between_groups(members: DataFrame, sets: DataFrame, links: DataFrame, perce
     if meeting is not None:
         drawn = F.min(F.struct(F.xxhash64("node", F.lit(meeting)).alias("draw"), "node", "group", "n",
                                "parity"))
-        b = materialize(placed.where("group = main").groupBy("key").agg(drawn.alias("one"))
+        b = materialize(placed.groupBy("key", F.expr("group = main")).agg(drawn.alias("one"))
                               .select("key", "one.*")).alias("b")
     different = sum((F.bit_count(F.get("a.parity", F.lit(i)).bitwiseXOR(F.get("b.parity", F.lit(i))))
                      for i in range(parity)), F.lit(0))
