@@ -8,6 +8,8 @@ pairs within the buckets would give.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,15 +30,18 @@ def _linked(common: Column, first: Column, second: Column, percent: int) -> Colu
     return common * (100 + percent) >= (first + second) * percent
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _common(percent: int) -> Callable[[Column, Column], Column]:
+    """The test whether two arrays of distinct hashes are ``percent`` alike."""
+    return lambda a, b: _linked(F.size(F.array_intersect(a, b)), F.size(a), F.size(b), percent)
+
+
+def _confirm(pairs: DataFrame, sets: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:
     """Those of the pairs whose full sets are alike."""
     whole = pairs
     for end in ("a", "b"):
         whole = whole.join(sets.select(F.col("node").alias(end), F.col("hashes").alias(f"{end}_set")),
                            end)
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    return materialize(whole.where(_linked(common, F.size("a_set"), F.size("b_set"), percent))
-                            .select("a", "b"))
+    return materialize(whole.where(alike(F.col("a_set"), F.col("b_set"))).select("a", "b"))
 
 
 def _between_groups(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int,
@@ -57,7 +62,7 @@ def _between_groups(members: DataFrame, sets: DataFrame, links: DataFrame, perce
                                                   F.max("group").alias("last"))
                               .where("main != last").select("key", "main"))
     placed = materialize(placed.join(split, "key").join(
-        sets.select("node", F.size("hashes").alias("n"), "parity"), "node"))
+        sets.select("node", "n", "parity"), "node"))
     a, b = placed.where("group != main").alias("a"), placed.alias("b")
     if meeting is not None:
         drawn = F.min(F.struct(F.xxhash64("node", F.lit(meeting)).alias("draw"), "node", "group", "n",
@@ -76,7 +81,8 @@ def _between_groups(members: DataFrame, sets: DataFrame, links: DataFrame, perce
 
 
 def linked_groups(members: DataFrame, sets: DataFrame, percent: int, parity: int,
-                  meetings: int = 0) -> DataFrame:
+                  meetings: int = 0,
+                  alike: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """``node`` and ``component`` of every node linked with another.
 
     ``members`` come from :func:`shared_buckets`. ``sets`` holds for each of
@@ -84,15 +90,19 @@ def linked_groups(members: DataFrame, sets: DataFrame, percent: int, parity: int
     that many 64-bit words. Sets are linked that are ``percent`` alike, the
     common ones measured against all. Where groups of thousands of near copies
     are usual, some ``meetings`` first join most of each group in linear time.
+    With a test ``alike`` of its own, ``hashes`` may hold what the sets are made
+    from, and ``n`` their sizes.
     """
+    if alike is None:
+        alike, sets = _common(percent), sets.withColumn("n", F.size("hashes"))
     met = members.where("node != hub").groupBy(F.col("node").alias("a")).agg(F.min("hub").alias("b"))
-    links = _confirm(met, sets, percent)
+    links = _confirm(met, sets, alike)
     for number in range(meetings):
         pairs = _between_groups(members, sets, links, percent, parity, number)
-        links = links.union(_confirm(pairs.select("a", "b").distinct(), sets, percent))
+        links = links.union(_confirm(pairs.select("a", "b").distinct(), sets, alike))
     # First the likeliest pair between a node and each other group, then all that remain.
     likeliest = (_between_groups(members, sets, links, percent, parity).groupBy("a", "group")
                  .agg(F.min(F.struct("distance", "b")).alias("best")).select("a", "best.b"))
-    links = links.union(_confirm(likeliest, sets, percent))
+    links = links.union(_confirm(likeliest, sets, alike))
     remaining = _between_groups(members, sets, links, percent, parity).select("a", "b").distinct()
-    return connected_components(links.union(_confirm(remaining, sets, percent)))
+    return connected_components(links.union(_confirm(remaining, sets, alike)))
