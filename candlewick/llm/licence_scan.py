@@ -19,12 +19,12 @@ from candlewick.sources.tables import read_table
 
 #: Known licence sentences by identifier, in lower case, with single blanks for
 #: everything but letters, digits and points. A sentence is known by the words
-#: it contains, as names and dates around them vary.
+#: it contains, as names and dates around them vary; a bar stands for its end.
 SENTENCES = {
     "mit_grant": "permission is hereby granted free of charge to any person obtaining a copy",
     "mit_notice": "the above copyright notice and this permission notice shall be included",
     "mit_warranty": "the software is provided as is without warranty of any kind",
-    "mit_name": "the mit license",
+    "mit_name": "mit license",
     "mit_name_short": "mit licensed",
     "isc_grant": "permission to use copy modify and or distribute this software for any purpose",
     "isc_warranty": "the software is provided as is and the author disclaims all warranties",
@@ -61,8 +61,23 @@ SENTENCES = {
     "cc_by_4": "licensed under cc by 4.0",
     "cc_by_long_4": "licensed under a creative commons attribution 4.0 international license",
     "unlicense": "free and unencumbered software released into the public domain",
+    "rights_reserved": "all rights reserved |",
 }
 
+#: Short names, normalised like sentences, and their SPDX identifiers. A name
+#: that begins with another one stands before it.
+GPL_NAMES = {f"{name}v{version}{words}": f"{name.upper()}-{full}-{kind}"
+             for name, version, full in [("gpl", "2", "2.0"), ("gpl", "3", "3.0"),
+                                         ("lgpl", "2.1", "2.1"), ("lgpl", "3", "3.0"),
+                                         ("agpl", "3", "3.0")]
+             for words, kind in [(" or later", "or-later"), ("", "only")]}
+TAG_NAMES = {name.lower().replace("-", " "): name for name in [
+    "MIT-0", "MIT", "ISC", "Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "0BSD", "MPL-2.0",
+    "CC-BY-NC-SA-4.0", "CC-BY-NC-ND-4.0", "CC-BY-NC-4.0", "CC-BY-SA-4.0", "CC-BY-ND-4.0",
+    "CC-BY-4.0", "CC0-1.0", "BSL-1.0", "Zlib", "Unlicense"]}
+SENTENCES |= {name: name for name in GPL_NAMES}
+SENTENCES |= {f"license is {name}": f"license is {name}" for name in TAG_NAMES}
+
 #: Licence rules in the order they apply: the licence's SPDX identifier and the
 #: known sentences that follow each other in its notice.
 RULES = [
@@ -96,10 +111,28 @@ RULES = [
     ("CC-BY-4.0", ["cc_by_long_4"]),
     ("Unlicense", ["unlicense"]),
 ]
+#: Full notices often reserve all rights first and then grant them.
+RULES = [(name, ["rights_reserved", *sentences]) for name, sentences in RULES
+         if sentences[0].endswith("_grant")] + RULES
+for _names, _tag in ((GPL_NAMES, ""), (TAG_NAMES, "license is ")):
+    RULES += [(licence, [_tag + name] + [_tag + other for other in _names
+                                         if name.startswith(f"{other} ")])
+              for name, licence in _names.items()]
+RULES.append(("LicenseRef-All-Rights-Reserved", ["rights_reserved"]))
 
 #: Every known sentence holds one of these, so other texts need no closer look.
 SIGNALS = ["licen", "permission", "redistribution", "warrant", "copyright", "public domain",
-           "endorse or promote"]
+           "endorse or promote", "rights reserved", "gpl"]
+
+#: Spellings made alike before a text is cut into sentences: "GPL-3.0+" and "GPL
+#: v3 or later", each licence of an SPDX expression, and a tag with its value.
+SPELLINGS = [
+    (r"\b([al]?gpl)[ -]?v?(\d(?:\.[1-9])?)(?:\.0)?(?![\w.]*\d)", "$1v$2"),
+    (r"(gplv[\d.]+)\+", "$1 or later"),
+    (r"\)?[ \t](?:or|and|with)[ \t]+\(?(?<=spdx-license-identifier:[^\n]{0,200})(?!later)",
+     " spdx-license-identifier: "),
+    (r"(?:spdx-license-identifier|\blicen[cs]e)[ \t]*:", " license is "),
+]
 
 
 def _signalled(text: Column) -> Column:
@@ -107,20 +140,21 @@ def _signalled(text: Column) -> Column:
 
 
 def _sentences(text: Column) -> Column:
-    """Normalised sentences, each between blanks, wherever its lines break."""
+    """Normalised sentences, each between blanks and with a bar at its end, wherever its lines break."""
+    plain = reduce(lambda t, change: F.regexp_replace(t, *change), SPELLINGS, F.lower(text))
     # A blank line ends a sentence; comment marks and other signs separate words.
-    ended = F.regexp_replace(F.lower(text), r"\n[\s#*/;-]*\n", ". ")
+    ended = F.regexp_replace(plain, r"\n[\s#*/;-]*\n", ". ")
     parts = F.split(ended, r"[.:;!?](?=\s|$)")
     return F.transform(parts, lambda s: F.concat(
         F.lit(" "), F.trim(F.regexp_replace(F.regexp_replace(s, "licence", "license"),
-                                            r"[^\p{L}\p{N}.]+", " ")), F.lit(" ")))
+                                            r"[^\p{L}\p{N}.]+", " ")), F.lit(" | ")))
 
 
 def scan_licences(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` with the licence notices of their whole texts.
 
     Adds ``licences`` (SPDX identifiers, each once, in the order of the
-    rules), ``licence_sentences`` (identifiers of the known sentences, in the
+    rules; reserved rights without a grant are a ``LicenseRef-``), ``licence_sentences`` (identifiers of the known sentences, in the
     order of the text) and ``unknown_statements`` (sentences that speak of a
     licence but are not known, for a person to read). Texts without a notice,
     and null ones, get empty lists. Every row stays; columns of these names

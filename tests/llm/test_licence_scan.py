@@ -21,6 +21,14 @@ TEXTS = {
     6: ("All rights reserved under a licence of our own.", []),
     7: (None, []), 8: ("", []), 9: ("word " * 50000, []),
     10: ("The MIT License. The MIT License.", ["MIT"]),
+    11: ("Some words.\nAll rights reserved.", ["LicenseRef-All-Rights-Reserved"]),
+    12: ("Copyright 2020 A. Writer. All rights reserved.\n\n" + BSD.format(NAMES), ["BSD-3-Clause"]),
+    13: ("# SPDX-License-Identifier: MIT\nimport os", ["MIT"]),
+    14: ("// SPDX-License-Identifier: (GPL-2.0-or-later OR Apache-2.0)", ["GPL-2.0-or-later", "Apache-2.0"]),
+    15: ("Name: tool\nLicense: MIT\nAuthor: none", ["MIT"]),
+    16: ("This program is under GPLv3.", ["GPL-3.0-only"]),
+    17: ("License: GPL-3.0+", ["GPL-3.0-or-later"]),
+    18: ("License: MIT-0", ["MIT-0"]),
 }
 
 
