@@ -57,7 +57,8 @@ def balanced(owners: np.ndarray, loads: np.ndarray, shards: int,
         if not len(movable):
             full[high] = True
             continue
-        slot = movable[np.abs(2 * loads[movable] - gap).argmin()]
+        # A taker gets its part from all others, not half of the first one.
+        slot = movable[np.abs(loads[movable] - gap / (2 if taker is None else shards)).argmin()]
         owners[slot] = low
         totals[high] -= loads[slot]
         totals[low] += loads[slot]
