@@ -39,7 +39,7 @@ def test_null_and_repeated_keys_and_sizes(spark):
 @pytest.mark.parametrize("seed", range(5))
 def test_a_new_shard_takes_an_equal_part_and_moves_nothing_else(seed):
     rnd = np.random.default_rng(seed)
-    loads = rnd.pareto(1.5, 2000).astype(np.int64) * 100
+    loads = rnd.integers(0, 10_000, 2000)
     loads[0] = loads.sum() // 3
     owners = balanced(np.arange(2000) % 7, loads, 7)
     totals = np.bincount(owners, loads, 7)
