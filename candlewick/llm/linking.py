@@ -18,11 +18,14 @@ from candlewick.session import materialize
 
 
 def shared_buckets(keys: DataFrame) -> DataFrame:
-    """``key``, ``node`` and ``hub`` (the bucket's smallest node) of buckets with several nodes."""
+    """``key``, ``node`` and ``hub`` (the bucket's smallest node) of buckets with several nodes.
+
+    A node may be listed in a bucket more than once; it comes back once.
+    """
     buckets = materialize(keys.groupBy("key").agg(F.min("node").alias("hub"),
                                                   F.max("node").alias("last"))
                               .where("hub != last").select("key", "hub"))
-    return materialize(keys.join(buckets, "key"))
+    return materialize(keys.join(buckets, "key").distinct())
 
 
 def _linked(common: Column, first: Column, second: Column, percent: int) -> Column:
@@ -35,6 +38,36 @@ def _common(percent: int) -> Callable[[Column, Column], Column]:
     return lambda a, b: _linked(F.size(F.array_intersect(a, b)), F.size(a), F.size(b), percent)
 
 
+def _different(a: str, b: str) -> Column:
+    """How many bits of two parity sketches differ; the longer one is folded to the shorter.
+
+    Sketches have as many words as some power of two. One word of a folded
+    sketch is that of both halves, under exclusive or.
+    """
+    def folded(words: str) -> Column:
+        half = (F.size(words) / 2).cast("int")
+        return F.zip_with(F.slice(words, F.lit(1), half), F.slice(words, half + 1, half),
+                          lambda x, y: x.bitwiseXOR(y))
+
+    def bits(x: Column, y: Column) -> Column:
+        return F.aggregate(F.zip_with(x, y, lambda v, w: F.bit_count(v.bitwiseXOR(w))), F.lit(0),
+                           lambda total, n: total + n)
+
+    return (F.when(F.size(a) > F.size(b), bits(folded(a), F.col(b)))
+             .when(F.size(a) < F.size(b), bits(F.col(a), folded(b)))
+             .otherwise(bits(F.col(a), F.col(b))))
+
+
+def _may_be_alike(percent: int, different: Column) -> Column:
+    """Whether sizes and sketches of the sets a and b allow them to be alike.
+
+    The sketches differ in at most as many bits as the sets do in members.
+    """
+    sizes = F.col("a.n") + F.col("b.n")
+    return (_linked(F.least("a.n", "b.n"), F.col("a.n"), F.col("b.n"), percent)
+            & (different * (100 + percent) <= sizes * (100 - percent)))
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, alike: Callable[[Column, Column], Column]) -> DataFrame:
     """Those of the pairs whose full sets are alike."""
     whole = pairs
@@ -44,18 +77,22 @@ def _confirm(pairs: DataFrame, sets: DataFrame, alike: Callable[[Column, Column]
     return materialize(whole.where(alike(F.col("a_set"), F.col("b_set"))).select("a", "b"))
 
 
-def _between_groups(members: DataFrame, sets: DataFrame, links: DataFrame, percent: int,
-                    parity: int, meeting: int | None = None) -> DataFrame:
+def _joined(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The groups after more links; what linked their members before need not be read again."""
+    return connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                                      .unionByName(links))
+
+
+def _between_groups(members: DataFrame, sets: DataFrame, groups: DataFrame, percent: int,
+                    meeting: int | None = None) -> DataFrame:
     """Pairs that share a bucket, lie in different groups and may be alike.
 
     In a bucket, every document outside its first group meets all documents of
-    other groups. The parity sketches of two sets differ in at most as many
-    bits as the sets do in shingles, so a pair that differs in too many is out.
+    other groups, unless their sizes or sketches rule the pair out.
     In a numbered ``meeting`` they only meet one member of the first group and
     one from outside it, others each time, so a second large group of the
     bucket comes together as well.
     """
-    groups = connected_components(links)
     placed = materialize(members.join(groups, "node", "left")
                                 .select("key", "node", F.coalesce("component", "node").alias("group")))
     split = materialize(placed.groupBy("key").agg(F.min("group").alias("main"),
@@ -69,25 +106,20 @@ def _between_groups(members: DataFrame, sets: DataFrame, links: DataFrame, perce
                                "parity"))
         b = materialize(placed.groupBy("key", F.expr("group = main")).agg(drawn.alias("one"))
                               .select("key", "one.*")).alias("b")
-    different = sum((F.bit_count(F.get("a.parity", F.lit(i)).bitwiseXOR(F.get("b.parity", F.lit(i))))
-                     for i in range(parity)), F.lit(0))
-    sizes = F.col("a.n") + F.col("b.n")
-    may_be = ((F.col("a.group") != F.col("b.group"))
-              & _linked(F.least("a.n", "b.n"), F.col("a.n"), F.col("b.n"), percent)
-              & (different * (100 + percent) <= sizes * (100 - percent)))
+    different = _different("a.parity", "b.parity")
+    may_be = (F.col("a.group") != F.col("b.group")) & _may_be_alike(percent, different)
     return (a.join(b, (F.col("a.key") == F.col("b.key")) & may_be)
              .select(F.col("a.node").alias("a"), F.col("b.node").alias("b"),
-                     F.col("b.group").alias("group"), (different / sizes).alias("distance")))
+                     F.col("b.group").alias("group"), (different / (F.col("a.n") + F.col("b.n"))).alias("distance")))
 
 
-def linked_groups(members: DataFrame, sets: DataFrame, percent: int, parity: int,
-                  meetings: int = 0,
+def linked_groups(members: DataFrame, sets: DataFrame, percent: int, meetings: int = 0,
                   alike: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """``node`` and ``component`` of every node linked with another.
 
     ``members`` come from :func:`shared_buckets`. ``sets`` holds for each of
-    their nodes the distinct ``hashes`` of its set and a ``parity`` sketch of
-    that many 64-bit words. Sets are linked that are ``percent`` alike, the
+    their nodes the distinct ``hashes`` of its set and a ``parity`` sketch:
+    whether an odd number of hashes falls on each of its bits. Sets are linked that are ``percent`` alike, the
     common ones measured against all. Where groups of thousands of near copies
     are usual, some ``meetings`` first join most of each group in linear time.
     With a test ``alike`` of its own, ``hashes`` may hold what the sets are made
@@ -96,13 +128,17 @@ def linked_groups(members: DataFrame, sets: DataFrame, percent: int, parity: int
     if alike is None:
         alike, sets = _common(percent), sets.withColumn("n", F.size("hashes"))
     met = members.where("node != hub").groupBy(F.col("node").alias("a")).agg(F.min("hub").alias("b"))
-    links = _confirm(met, sets, alike)
+    sketched = sets.select("node", "n", "parity")
+    met = (met.join(sketched.alias("a"), F.col("a") == F.col("a.node"))
+              .join(sketched.alias("b"), F.col("b") == F.col("b.node"))
+              .where(_may_be_alike(percent, _different("a.parity", "b.parity"))).select("a", "b"))
+    groups = connected_components(_confirm(met, sets, alike))
     for number in range(meetings):
-        pairs = _between_groups(members, sets, links, percent, parity, number)
-        links = links.union(_confirm(pairs.select("a", "b").distinct(), sets, alike))
+        pairs = _between_groups(members, sets, groups, percent, number)
+        groups = _joined(groups, _confirm(pairs.select("a", "b").distinct(), sets, alike))
     # First the likeliest pair between a node and each other group, then all that remain.
-    likeliest = (_between_groups(members, sets, links, percent, parity).groupBy("a", "group")
+    likeliest = (_between_groups(members, sets, groups, percent).groupBy("a", "group")
                  .agg(F.min(F.struct("distance", "b")).alias("best")).select("a", "best.b"))
-    links = links.union(_confirm(likeliest, sets, alike))
-    remaining = _between_groups(members, sets, links, percent, parity).select("a", "b").distinct()
-    return connected_components(links.union(_confirm(remaining, sets, alike)))
+    groups = _joined(groups, _confirm(likeliest, sets, alike))
+    remaining = _between_groups(members, sets, groups, percent).select("a", "b").distinct()
+    return _joined(groups, _confirm(remaining, sets, alike))

@@ -126,7 +126,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
     alone = materialize(members.select("node").distinct())
     sets = materialize(rows.join(alone, "node").select("node", _sets(shingle)("text").alias("s"))
                            .select("node", "s.*"))
-    groups = linked_groups(members, sets, percent, PARITY).withColumnRenamed("node", "first")
+    groups = linked_groups(members, sets, percent).withColumnRenamed("node", "first")
     placed = materialize(copies.join(groups, "first", "left")
                                .select("digest", F.coalesce("component", "first").alias("group")))
     return (sketched.join(placed, "digest", "left")
