@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.learning import WordScores, bounded_sample, fold, labelled_words
-from candlewick.session import prepare
+from candlewick.session import materialize, prepare
 from candlewick.sources.tables import read_table
 
 #: Training texts per language; they bound the size of the model.
@@ -72,7 +72,7 @@ def train_languages(labelled: DataFrame, text: str = "text", language: str = "la
     language, and every prediction is undetermined.
     """
     rows = labelled.select(F.col(f"`{text}`").alias("text"), F.col(f"`{language}`").alias("lang"))
-    words = labelled_words(bounded_sample(rows, "lang", per_language), "text", "lang").cache()
+    words = materialize(labelled_words(bounded_sample(rows, "lang", per_language), "text", "lang"))
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
     grams = F.explode(F.flatten(F.transform(
         F.sequence(F.lit(1), F.lit(LONGEST_GRAM)), lambda size: F.transform(
@@ -85,7 +85,6 @@ def train_languages(labelled: DataFrame, text: str = "text", language: str = "la
     known = [counts.groupBy("term").agg(F.sum("n").alias("_all"), *by_language)
                    .where(F.col("_all") >= KNOWN_FROM).drop("_all").toPandas()
              for counts in (words.withColumnRenamed("word", "term"), parts)]
-    words.unpersist()
     return LanguageModel(languages, *known)
 
 

@@ -3,17 +3,28 @@
 from __future__ import annotations
 
 import re
+import sys
 from collections.abc import Callable, Sequence
+from itertools import groupby
+from unicodedata import category
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Runs of letters of any script.
-LETTERS = re.compile(r"[^\W\d_]+")
+#: Words: runs of letters of any script with their marks, longer ones in parts of 40 characters.
+LETTER_RUNS = r"\p{L}[\p{L}\p{M}]{0,39}"
 
-#: The same, where Spark cuts the texts; longer runs are no words to learn from.
-LETTER_RUNS, LONGEST_WORD = r"\p{L}+", 40
+
+def _of_category(kinds: str) -> str:
+    """All characters of these general categories, as ranges in a character class."""
+    found = groupby(range(sys.maxunicode + 1), lambda c: category(chr(c))[0] in kinds)
+    runs = [list(run) for known, run in found if known]
+    return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
+
+
+#: The same pattern for ``re``, which has no classes by category.
+LETTERS = re.compile(f"[{_of_category('L')}][{_of_category('LM')}]{{0,39}}")
 
 #: Words a worker keeps scores of.
 REMEMBERED_WORDS = 500_000
@@ -27,19 +38,23 @@ def fold(key: str, folds: int) -> Column:
 def bounded_sample(rows: DataFrame, label: str, per_label: int, seed: int = 7) -> DataFrame:
     """About ``per_label`` rows of each label, or all where there are fewer.
 
-    One count per label comes to the driver, so this is for labels of few
-    values; rows without a label are left out.
+    A digest of the row decides, so the sample doesn't depend on how the rows
+    are stored. One count per label comes to the driver, so this is for labels
+    of few values; rows without a label are left out.
     """
     known = rows.where(F.col(label).isNotNull())
     counts = {r[0]: r[1] for r in known.groupBy(label).count().collect()}
-    return known.sampleBy(label, {k: min(1.0, per_label / n) for k, n in counts.items()}, seed)
+    parts = 1 << 30
+    share = F.lit(0)
+    for value, n in counts.items():
+        share = F.when(F.col(label) == F.lit(value), min(parts, parts * per_label // n)).otherwise(share)
+    return known.where(F.pmod(F.xxhash64(F.lit(seed), *known.columns), F.lit(parts)) < share)
 
 
 def labelled_words(rows: DataFrame, text: str, label: str) -> DataFrame:
     """How often each lower-case word occurs under each label."""
     words = F.explode(F.regexp_extract_all(F.lower(F.col(text)), F.lit(LETTER_RUNS), F.lit(0)))
     return (rows.select(F.col(label).alias("label"), words.alias("word"))
-                .where(F.length("word") <= LONGEST_WORD)
                 .groupBy("word", "label").agg(F.count("*").alias("n")))
 
 

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from candlewick.llm.learning import WordScores, bounded_sample, fold, labelled_words
-from candlewick.session import prepare
+from candlewick.session import materialize, prepare
 from candlewick.sources.tables import read_table
 
 #: Training texts of each kind; they bound the size of the models.
@@ -146,7 +146,8 @@ def train_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
     rows = bounded_sample(labelled.select(F.col(f"`{text}`").alias("text"),
                                           F.col(f"`{toxic}`").cast("int").alias("toxic"))
                           .where("text IS NOT NULL AND toxic IN (0, 1)"), "toxic", per_class)
-    rows = rows.withColumn("tuning", F.pmod(F.xxhash64("text"), F.lit(4)) == 0).cache()
+    rows = rows.withColumn("tuning", F.pmod(F.xxhash64("text"), F.lit(4)) == 0)
+    rows = materialize(rows)
     words = labelled_words(rows.where("NOT tuning"), "text", "toxic")
     padded = F.concat(F.lit(" "), "word", F.lit(" "))
     grams = F.explode(F.transform(F.sequence(F.lit(2), F.length(padded)), lambda stop: F.substr(
@@ -157,7 +158,6 @@ def train_toxicity(labelled: DataFrame, text: str = "text", toxic: str = "toxic"
     model = ToxicityModel(ClassModels(counts.toPandas().itertuples(index=False, name=None)))
     tuning = (rows.where("tuning").select("toxic", _difference(rows, model)("text").alias("x"))
                   .toPandas())
-    rows.unpersist()
     if tuning["toxic"].nunique() == 2:
         model.slope, model.shift = _line(tuning["x"].to_numpy(), tuning["toxic"].to_numpy() == 1)
     else:
@@ -189,10 +189,17 @@ def score_toxicity(df: DataFrame, model: ToxicityModel, text: str = "text") -> D
               .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
-def labelled_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Texts with their toxicity labels, of the rows open to learning."""
-    return (docs.select("doc_id", "text").where(fold("doc_id", 5) != 0)
-                .join(labels.select("doc_id", "toxic").where("toxic IS NOT NULL"), "doc_id"))
+def labelled_documents(docs: DataFrame, labels: DataFrame,
+                       per_class: int = TEXTS_PER_CLASS) -> DataFrame:
+    """Texts with their toxicity labels, about ``per_class`` of each kind open to learning.
+
+    The documents are chosen by their ids and labels alone, so only the texts
+    of the sample travel.
+    """
+    known = labels.select("doc_id", "toxic").where((fold("doc_id", 5) != 0) & F.col("toxic").isin(0, 1))
+    # At most a few thousand ids, whatever the size of the tables.
+    return docs.select("doc_id", "text").join(
+        F.broadcast(bounded_sample(known, "toxic", per_class)), "doc_id")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import random
 
 from candlewick.llm.language import identify_language, train_languages
+from candlewick.llm.learning import LETTERS, bounded_sample, labelled_words
 from candlewick.llm.toxicity import score_toxicity, train_toxicity
 
 RND = random.Random(9)
@@ -18,6 +19,7 @@ def test_languages_are_told_apart_even_by_new_words(spark):
     rows += [(None, "ignored"), ("xa", None)]
     model = train_languages(spark.createDataFrame(rows, "lang string, text string"))
     new = [("xa", "KATOMIRUSE mikamika"), ("xb", "berbericher"), ("und", None), ("und", " 12 !"),
+           ("und", "½ ② ²"), ("und", "\u0301"), ("xa", "ka\u0301tomi"),
            ("xb", " ".join(_words("xb", 50000)))]
     df = spark.createDataFrame([(t, want, 0) for want, t in new], "text string, want string, score int")
     rows = identify_language(df, model).collect()
@@ -55,3 +57,19 @@ def test_one_kind_of_label_rejects_nothing(spark):
     df = spark.createDataFrame([(0, "some words here")] * 5, "toxic int, text string")
     for rows in (df, df.limit(0)):
         assert score_toxicity(df, train_toxicity(rows)).where("predicted = 1").count() == 0
+
+
+def test_words_keep_their_marks_and_long_runs_are_cut(spark):
+    text = "हिन्दी भाषा ½x² " + "字" * 90
+    expected = ["हिन्दी", "भाषा", "x", "字" * 40, "字" * 40, "字" * 10]
+    assert LETTERS.findall(text) == expected
+    df = spark.createDataFrame([("hi", text)], "lang string, text string")
+    assert {(r.word, r.n) for r in labelled_words(df, "text", "lang").collect()} == {
+        (w, expected.count(w)) for w in expected}
+
+
+def test_a_sample_does_not_depend_on_how_rows_are_stored(spark):
+    df = spark.range(5000).selectExpr("id", "int(id % 10 = 0) AS label")
+    some = bounded_sample(df, "label", 300).collect()
+    assert sorted(some) == sorted(bounded_sample(df.repartition(7, "label"), "label", 300).collect())
+    assert 250 < sum(r.label for r in some) < 350 and 250 < sum(1 - r.label for r in some) < 350
