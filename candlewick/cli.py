@@ -24,6 +24,7 @@ from candlewick.plans import (
     pages,
     quality,
     snapshots,
+    strategy,
     ticks,
 )
 from candlewick.session import build_session
@@ -33,7 +34,8 @@ Job = Callable[[SparkSession, str], DataFrame]
 
 def jobs() -> dict[str, Job]:
     """Every job that runs from the command line, by name."""
-    modules = [ticks, messages, daily, history, pages, snapshots, live, indicators, model, quality]
+    modules = [ticks, messages, daily, history, pages, snapshots, live, indicators, model, quality,
+               strategy]
     names = {
         ticks: ["ohlc_candles", "daily_candles", "candle_series", "newest_candles",
                 "candle_series_per_name", "direction_labels", "candle_name_options",
@@ -50,14 +52,19 @@ def jobs() -> dict[str, Job]:
                 "total_market_cap_series", "implied_supply", "weekly_candles",
                 "change_quantiles_approx", "top_movers", "market_breadth", "max_drawdown"],
         history: ["history_bars_typed", "history_backfill", "unmatched_history_bars",
-                  "history_daily_reconciliation"],
+                  "history_daily_reconciliation", "unified_daily_history"],
         pages: ["listing_page_ingest", "page_candles"],
         snapshots: ["snapshot_publish", "snapshot_file_load"],
-        live: ["live_quote_ingest", "live_candle_stream", "live_latest_quotes"],
+        live: ["live_quote_ingest", "live_candle_stream", "live_latest_quotes",
+               "live_daily_rollup", "late_candle_repair", "live_comparison_dashboard",
+               "live_merged_ticks", "live_collector_comparison"],
         indicators: ["moving_average_close", "bollinger_bands", "rsi_14", "ema_close",
                      "ema_close_daily", "realized_volatility"],
         model: ["price_direction_model"],
-        quality: ["live_daily_reconciliation", "asset_quote_gaps", "stablecoin_peg_deviation"],
+        strategy: ["chart_patterns", "crossover_backtest", "crossover_tuning", "market_beta",
+                   "fall_rebounds", "size_group_growth"],
+        quality: ["live_daily_reconciliation", "asset_quote_gaps", "stablecoin_peg_deviation",
+                  "day_change_audit"],
     }
     return {name: getattr(module, name) for module in modules for name in names[module]}
 

@@ -24,6 +24,8 @@ from candlewick.functions.parsing import (
 from candlewick.schemas import (
     AMOUNT_FIELDS,
     PAYLOAD_TIME_FORMAT,
+    RAW_QUOTE,
+    SNAPSHOT_ELEMENTS,
     SNAPSHOT_MESSAGE,
 )
 
@@ -44,11 +46,20 @@ def decode_messages(records: DataFrame, value: str = "value") -> DataFrame:
 
     ``message`` is null-free only for JSON objects; its ``data`` is null for
     anything that is not an object with an array ``data`` (truncated JSON,
-    bare strings, arrays, an object followed by other text). ``payload_time`` is the parsed snapshot time.
+    bare strings, arrays, an object followed by other text). An element of
+    ``data`` that is no object keeps its place, with null fields, and leaves the
+    others as they are. ``payload_time`` is the parsed snapshot time.
     """
-    message = parse_json(F.col(value).cast("string"), SNAPSHOT_MESSAGE)
+    text = F.col(value).cast("string")
+    # One odd element spoils the array for the quick parser, so such payloads, and the
+    # unreadable ones, are read again element by element.
+    elements = parse_json(text, SNAPSHOT_ELEMENTS)["data"]
+    quotes = F.transform(elements, lambda e: F.when(e.startswith("{"), F.from_json(e, RAW_QUOTE)))
+    one_by_one = F.struct(F.col("message.timestamp").alias("timestamp"), quotes.alias("data"))
     return (records
-            .withColumn("message", message)
+            .withColumn("message", parse_json(text, SNAPSHOT_MESSAGE))
+            .withColumn("message", F.when(F.col("message.data").isNotNull(), F.col("message"))
+                                    .otherwise(one_by_one))
             .withColumn("payload_time",
                         F.try_to_timestamp(F.col("message.timestamp"), F.lit(PAYLOAD_TIME_FORMAT))))
 

@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 
 from candlewick.functions.labels import utc_date
 from candlewick.operators.feed import max_before
+from candlewick.operators.ingest import message_ticks
 from candlewick.operators.latest import latest_by
+from candlewick.operators.rollup import FEED_ORDER
 from candlewick.plans.daily import fullest_rows_per_day
-from candlewick.session import prepare
-from candlewick.sources.tables import DAILY_QUOTES, MARKET_TICKS, read_table
+from candlewick.plans.messages import MESSAGE_TICKS_SQL
+from candlewick.session import materialize, prepare
+from candlewick.sources.tables import DAILY_QUOTES, MARKET_TICKS, RETAINED_MESSAGES, read_table
 
 #: An asset quoted every ~30 s counts as silent after this many seconds.
 DEFAULT_ASSET_GAP_SECONDS = 90
@@ -153,3 +156,46 @@ FROM market_ticks
 WHERE starts_with(symbol, 'USD') AND timestamp IS NOT NULL AND price IS NOT NULL
 GROUP BY ALL
 """
+
+
+def day_change_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 24-hour change a listing shows against the asset's own price a day earlier.
+
+    Every priced tick of the slower collector is compared with the latest one
+    of its name that is at least 24 hours older. That one is found by a running
+    maximum in blocks of a day, so an asset's ticks are never in one task. The
+    earlier ticks take part shifted by 24 hours, just ahead of ticks of the
+    same instant.
+    """
+    ticks = materialize(message_ticks(read_table(prepare(spark), data_dir, RETAINED_MESSAGES))
+                        .where("name IS NOT NULL AND price > 0"))
+    tick = F.struct(*FEED_ORDER, "price")
+    known = ticks.select("name", (F.col("timestamp") + F.expr("INTERVAL 24 HOURS")).alias("at"),
+                         F.lit(0).alias("asks"), tick.alias("known"), F.lit(None).alias("own"))
+    asking = ticks.select("name", F.col("timestamp").alias("at"), F.lit(1).alias("asks"),
+                          F.lit(None).alias("known"), F.struct(*FEED_ORDER, "price",
+                                                               "percentage_change").alias("own"))
+    rows = known.unionByName(asking).withColumn("order", F.struct("at", "asks"))
+    found = max_before(rows, "name", "order", "known", F.to_date("at"), "earlier")
+    change = 100 * (F.col("own.price") / F.col("earlier.price") - 1)
+    return (found.where("asks = 1 AND earlier IS NOT NULL")
+            .select("own.kafka_partition", "own.kafka_offset", "own.pos", "name", "own.timestamp",
+                    "own.price", "own.percentage_change", F.col("earlier.timestamp").alias("earlier_time"),
+                    F.col("earlier.price").alias("earlier_price"), change.alias("computed_change"),
+                    (F.col("own.percentage_change") - change).alias("difference")))
+
+
+#: Shown changes against the price a day earlier.
+DAY_CHANGE_AUDIT_SQL = f"""
+WITH ticks AS MATERIALIZED (
+  SELECT * FROM ({MESSAGE_TICKS_SQL.replace('quote_messages', 'retained_messages')}) t
+  WHERE name IS NOT NULL AND price > 0),
+latest AS (
+  SELECT name, timestamp AS earlier_time,
+         arg_max(price, (kafka_partition, kafka_offset, pos)) AS earlier_price
+  FROM ticks GROUP BY name, timestamp)
+SELECT kafka_partition, kafka_offset, pos, t.name, timestamp, price, percentage_change, earlier_time,
+       earlier_price, 100 * (price / earlier_price - 1) AS computed_change,
+       percentage_change - 100 * (price / earlier_price - 1) AS difference
+FROM ticks t ASOF JOIN latest l ON l.name = t.name AND t.timestamp - INTERVAL 24 HOUR >= l.earlier_time
+"""

@@ -18,6 +18,9 @@ SNAPSHOT_MESSAGE = T.StructType([
     T.StructField("data", T.ArrayType(RAW_QUOTE)),
 ])
 
+#: The same with each quote as JSON text.
+SNAPSHOT_ELEMENTS = T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
+
 #: Broker records, with the column names the tables use for Kafka metadata.
 MESSAGE_RECORD = T.StructType([
     T.StructField("kafka_offset", T.LongType()),

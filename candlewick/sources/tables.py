@@ -19,12 +19,20 @@ MARKET_TICKS = "market_ticks"
 DAILY_QUOTES = "daily_quotes"
 HISTORY_FILES = "history_files"
 LISTING_PAGES = "listing_pages"
+RETAINED_MESSAGES = "retained_messages"
 
 
 def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, as Spark writes tables, and not a single file."""
+    location = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = location.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return files.exists(location) and files.getFileStatus(location).isDirectory()
+
+
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """A table of a data folder as a DataFrame (filters and columns are pushed into the scan)."""
     return spark.read.parquet(table_path(data_dir, table))

@@ -39,6 +39,13 @@ def _writer(df: DataFrame, checkpoint: str, trigger: dict | None, name: str):
     return w.trigger(**trigger) if trigger else w
 
 
+def append_stream(stream: DataFrame, path: str, checkpoint: str,
+                  trigger: dict | None = None) -> StreamingQuery:
+    """Append the rows of a stream to ``path``, each exactly once."""
+    return (_writer(stream, checkpoint, trigger, f"append-{_tag(checkpoint)}")
+            .format("parquet").option("path", path).outputMode("append").start())
+
+
 def start_quote_ingest(records: DataFrame, tick_path: str, reject_path: str,
                        checkpoint_root: str, trigger: dict | None = None,
                        compat: bool = False, by_day: bool = False) -> list[StreamingQuery]:

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from candlewick.session import JOB_SETTINGS
 
 PROJECT_TABLES = ["quote_messages", "market_ticks", "daily_quotes", "history_files",
-                  "listing_pages"]
+                  "listing_pages", "retained_messages"]
 
 
 def data_root() -> str:

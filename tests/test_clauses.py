@@ -30,6 +30,18 @@ def test_text_after_a_payload_rejects_the_record(spark):
         (1, "bad_message"), (2, "bad_message")}
 
 
+def test_an_odd_element_leaves_the_other_quotes(spark):
+    quotes = '{"name": "A", "price": "1"}, 5, null, "x", [{"name": "C"}], {"name": "B", "price": "2?"}'
+    value = '{"timestamp": "2024-03-04 00:00:00", "data": [%s]}' % quotes
+    df = spark.createDataFrame([(0, 1, value), (0, 2, value[:-3])],
+                               "kafka_partition int, kafka_offset long, value string")
+    assert [(r.pos, r.name, r.price) for r in message_ticks(df).orderBy("pos").collect()] == [
+        (0, "A", 1.0), (1, None, None), (2, None, None), (3, None, None), (4, None, None),
+        (5, "B", None)]
+    assert {(r.kafka_offset, r.pos, r.reason) for r in message_rejects(df).collect()} == {
+        (1, 5, "bad_field"), (2, None, "bad_message")}
+
+
 def test_text_after_a_history_file_gives_no_bars(spark):
     bars = '[{"Date": "01/02/2024", "Price": 1.5}]'
     rows = [(1, "AData.json", bars), (2, "AData.json", f"{bars} x"),
