@@ -16,15 +16,25 @@ from pyspark.sql import functions as F
 LETTER_RUNS = r"\p{L}[\p{L}\p{M}]{0,39}"
 
 
-def _of_category(kinds: str) -> str:
-    """All characters of these general categories, as ranges in a character class."""
-    found = groupby(range(sys.maxunicode + 1), lambda c: category(chr(c))[0] in kinds)
-    runs = [list(run) for known, run in found if known]
-    return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
+def _letter_pattern(last: int) -> re.Pattern:
+    """The same for ``re``, which has no classes by category, with letters up to code point ``last``."""
+    def of_category(kinds: str) -> str:
+        found = groupby(range(last + 1), lambda c: category(chr(c))[0] in kinds)
+        runs = [list(run) for known, run in found if known]
+        return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
 
+    return re.compile(f"[{of_category('L')}][{of_category('LM')}]{{0,39}}")
+
+
+#: Classes without characters past the first 65,536 are six times as fast.
+LETTERS, ALL_LETTERS = _letter_pattern(0xFFFF), _letter_pattern(sys.maxunicode)
+
+
+def letter_runs(text: str) -> list[str]:
+    """The words of a text, cut like :data:`LETTER_RUNS`."""
+    beyond = len(text.encode("utf-16-le", "surrogatepass")) > 2 * len(text)
+    return (ALL_LETTERS if beyond else LETTERS).findall(text)
 
-#: The same pattern for ``re``, which has no classes by category.
-LETTERS = re.compile(f"[{_of_category('L')}][{_of_category('LM')}]{{0,39}}")
 
 #: Words a worker keeps scores of.
 REMEMBERED_WORDS = 500_000
@@ -81,6 +91,6 @@ class WordScores(dict):
         """One row of scores for each word of a text."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        words = LETTERS.findall((text or "").lower())
+        words = letter_runs((text or "").lower())
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         return self.table[rows]

@@ -3,7 +3,7 @@
 import random
 
 from candlewick.llm.language import identify_language, train_languages
-from candlewick.llm.learning import LETTERS, bounded_sample, labelled_words
+from candlewick.llm.learning import bounded_sample, labelled_words, letter_runs
 from candlewick.llm.toxicity import score_toxicity, train_toxicity
 
 RND = random.Random(9)
@@ -62,7 +62,8 @@ def test_one_kind_of_label_rejects_nothing(spark):
 def test_words_keep_their_marks_and_long_runs_are_cut(spark):
     text = "हिन्दी भाषा ½x² " + "字" * 90
     expected = ["हिन्दी", "भाषा", "x", "字" * 40, "字" * 40, "字" * 10]
-    assert LETTERS.findall(text) == expected
+    assert letter_runs(text) == expected
+    assert letter_runs(f"{text} 𐐨𐐩 😀") == [*expected, "𐐨𐐩"]
     df = spark.createDataFrame([("hi", text)], "lang string, text string")
     assert {(r.word, r.n) for r in labelled_words(df, "text", "lang").collect()} == {
         (w, expected.count(w)) for w in expected}
