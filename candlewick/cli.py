@@ -57,7 +57,7 @@ def jobs() -> dict[str, Job]:
         snapshots: ["snapshot_publish", "snapshot_file_load"],
         live: ["live_quote_ingest", "live_candle_stream", "live_latest_quotes",
                "live_daily_rollup", "late_candle_repair", "live_comparison_dashboard",
-               "live_merged_ticks", "live_collector_comparison"],
+               "live_merged_ticks", "live_collector_comparison", "surge_episodes"],
         indicators: ["moving_average_close", "bollinger_bands", "rsi_14", "ema_close",
                      "ema_close_daily", "realized_volatility"],
         model: ["price_direction_model"],

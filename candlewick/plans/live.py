@@ -38,6 +38,7 @@ from candlewick.plans.messages import MESSAGE_CANDLES_SQL, MESSAGE_TICKS_SQL, de
 from candlewick.schemas import MESSAGE_TICK
 from candlewick.session import materialize, prepare, run_dir
 from candlewick.sources.tables import QUOTE_MESSAGES, RETAINED_MESSAGES, is_folder, table_path
+from candlewick.streaming.episodes import episodes, strong_snapshots, update_episodes
 from candlewick.streaming.jobs import (
     append_stream,
     await_queries,
@@ -240,6 +241,24 @@ def live_collector_comparison(spark: SparkSession, data_dir: str, max_apart: int
     return spark.read.parquet(f"{root}/pairs")
 
 
+def surge_episodes(spark: SparkSession, data_dir: str, min_change: float = 5.0, max_pause: int = 300,
+                   root: str | None = None, files_per_batch: int | None = None) -> DataFrame:
+    """Keep a list of the episodes in which an asset surges or slumps.
+
+    An episode is a run of snapshots with a 24-hour change of ``min_change``
+    percent or more in one direction, at most ``max_pause`` seconds apart.
+    """
+    prepare(spark)
+    root = root or run_dir(spark, "surge_episodes")
+    ticks = message_ticks(_records(spark, data_dir, files_per_batch))
+    query = (ticks.writeStream.option("checkpointLocation", f"{root}/checkpoints/episodes")
+                  .foreachBatch(lambda batch, _: update_episodes(batch, root, min_change, max_pause))
+                  .trigger(**UNTIL_CAUGHT_UP).start())
+    await_queries([query])
+    none = episodes(strong_snapshots(spark.createDataFrame([], MESSAGE_TICK), min_change), max_pause)
+    return read_days(spark, f"{root}/episodes", none.schema).where("name IS NOT NULL").drop("day")
+
+
 # --- the same questions in SQL ------------------------------------------------
 
 _RETAINED_TICKS_SQL = MESSAGE_TICKS_SQL.replace("quote_messages", "retained_messages")
@@ -321,3 +340,19 @@ SELECT a.kafka_partition, a.kafka_offset, a.pos, b.kafka_partition AS retained_p
 FROM a JOIN b ON a.name = b.name AND b.broker_time BETWEEN a.broker_time - INTERVAL 15 SECOND
                                                        AND a.broker_time + INTERVAL 15 SECOND
 """
+
+#: Runs of changes of 5 percent or more, at most 5 minutes apart.
+SURGE_EPISODES_SQL = f"""
+WITH strong AS (
+  SELECT name, CASE WHEN percentage_change > 0 THEN 'up' ELSE 'down' END AS direction, timestamp,
+         arg_max(percentage_change, abs(percentage_change)) AS change
+  FROM ({MESSAGE_TICKS_SQL}) t WHERE name IS NOT NULL AND abs(percentage_change) >= 5 GROUP BY ALL),
+parts AS (
+  SELECT *, sum(CASE WHEN timestamp - before <= INTERVAL 5 MINUTE THEN 0 ELSE 1 END)
+                OVER (PARTITION BY name, direction ORDER BY timestamp) AS part
+  FROM (SELECT *, lag(timestamp) OVER (PARTITION BY name, direction ORDER BY timestamp) AS before
+        FROM strong) b)
+SELECT name, direction, min(timestamp) AS episode_start, max(timestamp) AS episode_end,
+       count(*) AS snapshots, arg_max(change, abs(change)) AS peak_change
+FROM parts GROUP BY name, direction, part
+"""

@@ -9,6 +9,7 @@ from candlewick.operators.rollup import merged_candles, partial_candles
 from candlewick.plans import live
 from candlewick.plans.messages import decoded_ticks, message_candles
 from candlewick.session import run_dir
+from candlewick.streaming.episodes import update_episodes
 from candlewick.streaming.keyed import merge_days
 from tests.compare import assert_same_bag, duck_rows, spark_rows
 from tests.conftest import data_dir, duck_for
@@ -17,7 +18,8 @@ TABLES = ["quote_messages", "retained_messages"]
 JOBS = [(live.live_daily_rollup, live.LIVE_DAILY_ROLLUP_SQL),
         (live.live_comparison_dashboard, live.LIVE_COMPARISON_DASHBOARD_SQL),
         (live.live_merged_ticks, live.LIVE_MERGED_TICKS_SQL),
-        (live.live_collector_comparison, live.LIVE_COLLECTOR_COMPARISON_SQL)]
+        (live.live_collector_comparison, live.LIVE_COLLECTOR_COMPARISON_SQL),
+        (live.surge_episodes, live.SURGE_EPISODES_SQL)]
 
 
 @pytest.fixture(scope="module")
@@ -68,3 +70,19 @@ def test_repaired_candles_equal_those_of_all_ticks(spark):
         assert_same_bag(spark_rows(spark.read.parquet(candles).select(columns)), expected)
         assert_same_bag(spark_rows(live.late_candle_repair(spark, folder, candles)), first)
     assert first
+
+
+def test_late_ticks_join_episodes_across_midnight(spark):
+    root = run_dir(spark, "test_episodes")
+    rows = [("A", f"2024-01-{day:02d} {time}", change) for day, time, change in [
+        (1, "23:50:00", 6.0), (2, "00:00:00", 7.0), (2, "00:05:00", -9.0), (3, "12:00:00", 5.0),
+        (1, "23:55:00", 5.0), (2, "00:00:00", 8.0), (3, "12:05:00.000001", 5.0)]]
+    ticks = spark.createDataFrame(rows, "name string, time string, percentage_change double").withColumn(
+        "timestamp", F.to_timestamp("time"))
+    for part in ("time NOT LIKE '%23:55%' AND percentage_change < 8", "true", "true"):
+        update_episodes(ticks.where(part), root, 5.0, 300)
+    found = spark.read.parquet(f"{root}/episodes").where("name IS NOT NULL")
+    assert {(r.direction, str(r.episode_start)[5:], r.snapshots, r.peak_change)
+            for r in found.withColumn("episode_start", F.col("episode_start").cast("string")).collect()} == {
+        ("up", "01-01 23:50:00", 3, 8.0), ("down", "01-02 00:05:00", 1, -9.0),
+        ("up", "01-03 12:00:00", 1, 5.0), ("up", "01-03 12:05:00.000001", 1, 5.0)}
