@@ -33,6 +33,9 @@ ORDER = 5
 #: Taken off every count and given to shorter sequences.
 DISCOUNT = 0.75
 
+#: Sequences whose share in a score a worker remembers.
+REMEMBERED_SEQUENCES = 1_000_000
+
 #: Words of a passage.
 PASSAGE = 3
 
@@ -46,6 +49,7 @@ class ClassModels:
         self.left: dict[str, tuple[float, float]] = {}
         self.shared: dict[str, float] = {"": 1 / 256}
         self.shared_left: dict[str, float] = {}
+        self.ratios: dict[str, float] = {}
         counts = list(counts)
         sums, kinds = defaultdict(lambda: [0.0, 0.0]), defaultdict(lambda: [0, 0])
         for gram, *ns in counts:
@@ -92,15 +96,23 @@ class ClassModels:
             gram = gram[1:]
         return weight * self.shared[gram]
 
+    def ratio(self, gram: str) -> float:
+        """Toxic less ordinary log-probability of a sequence's last character after the others."""
+        common = self.backoff(gram[1:])
+        toxic, ordinary = self.seen.get(gram, (0.0, 0.0))
+        left = self.left.get(gram[:-1], (1.0, 1.0))
+        return math.log((toxic + left[0] * common) / (ordinary + left[1] * common))
+
     def score(self, word: str) -> tuple[float]:
         """Toxic less ordinary log-likelihood of a word."""
-        text, total = f" {word} ", 0.0
+        text, total, known = f" {word} ", 0.0, self.ratios
+        if len(known) > REMEMBERED_SEQUENCES:
+            known.clear()
         for stop in range(2, len(text) + 1):
             gram = text[max(0, stop - ORDER):stop]
-            common = self.backoff(gram[1:])
-            toxic, ordinary = self.seen.get(gram, (0.0, 0.0))
-            left = self.left.get(gram[:-1], (1.0, 1.0))
-            total += math.log((toxic + left[0] * common) / (ordinary + left[1] * common))
+            if gram not in known:
+                known[gram] = self.ratio(gram)
+            total += known[gram]
         return (total,)
 
 
