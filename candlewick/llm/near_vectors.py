@@ -1,14 +1,14 @@
-"""Near-duplicate embeddings by a pigeonhole join over subspaces.
+"""Near-duplicate embeddings by comparing blocks of vectors of one label.
 
-Unit vectors of cosine c lie at squared distance 2 - 2c. Split into blocks of
-coordinates, that distance is the sum of the blocks' own, so in at least one
-block two near vectors are no further apart than its share of the budget. A
-fixed random rotation first spreads the vectors evenly over the blocks.
+The distinct vectors of a label are dealt into blocks of bounded size, stored
+once. Every block meets itself and the label's other blocks as Spark reads
+them, so neither vectors nor pairs are copied to disk for a comparison, and no
+task holds more than two blocks.
 
-Each block gets a range join: a grid over its first coordinates brings every
-vector together with those of the cells that its range touches. A crowded
-cell is dealt out as rectangles of bounded size, one task's work each. Every
-pair counts in the first block that brings it within range, so links are
+Within two blocks, a few coordinates and the length of the rest bound the
+cosine of each pair from above. A fixed random rotation first spreads the
+vectors evenly over their coordinates, so the bound rules out nearly all pairs
+that are not alike; the cosines of the others are computed in full. Links are
 counted where they are found and never travel as pairs.
 """
 
@@ -19,6 +19,7 @@ from functools import cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,14 +28,17 @@ from candlewick.llm.components import connected_components
 from candlewick.session import materialize, prepare
 from candlewick.sources.tables import read_table
 
-#: Subspaces, and the coordinates of each that the grid is laid over.
-BLOCKS, GRID_AXES = 8, 2
+#: Vectors of a block.
+SIDE = 2000
 
-#: Vectors on either side of one comparison.
-SIDE = 1000
+#: Coordinates that bound a cosine from above, besides the length of the others.
+LEADS = 15
 
-#: Room for rounding in block distances; cosines themselves are compared exactly.
-_SLACK = 1e-9
+#: Vectors of a block compared at a time with all of the other one.
+ROWS = 64
+
+#: Room for rounding in the bounds; cosines themselves are compared exactly.
+_SLACK = 1e-5
 
 
 @cache
@@ -42,51 +46,33 @@ def _rotation(size: int) -> np.ndarray:
     return np.linalg.qr(np.random.default_rng(5).standard_normal((size, size)))[0]
 
 
-def _unit(packed: bytes) -> np.ndarray:
-    vector = np.frombuffer(packed, "<f8")
-    return vector / np.sqrt(vector @ vector)
-
-
-def _block_bounds(size: int) -> np.ndarray:
-    return np.linspace(0, size, min(BLOCKS, size) + 1).astype(int)
-
-
-@F.pandas_udf(T.BinaryType())
-def _pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-    """Vectors that can be compared, as bytes of doubles; null for others."""
-    for vectors in batches:
-        packed = []
-        for values in vectors:
-            array = None if values is None else np.asarray(values, dtype="<f8")
-            usable = array is not None and np.isfinite(array).all() and array.any()
-            packed.append(array.tobytes() if usable else None)
-        yield pd.Series(packed, dtype=object)
-
-
-def _cells(min_cosine: float):
-    """Grid cells of a vector in each block: its own, and those its range touches."""
-    budget = 2 - 2 * min_cosine
-
-    @F.pandas_udf("array<struct<block: int, cell: long, home: boolean>>")
-    def cells(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+def _pack(stored: str):
+    """Vectors that can be compared, as bytes of ``stored`` floats; null for others."""
+    @F.pandas_udf(T.BinaryType())
+    def pack(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for vectors in batches:
-            rows = []
-            for packed in vectors:
-                unit = _unit(packed)
-                turned, bounds = _rotation(len(unit)).T @ unit, _block_bounds(len(unit))
-                reach = np.sqrt(budget / (len(bounds) - 1)) + _SLACK
-                found = []
-                for block, start in enumerate(bounds[:-1]):
-                    axes = turned[start:min(start + GRID_AXES, bounds[block + 1])]
-                    home = np.floor(axes / (2 * reach)).astype(int)
-                    touched = [range(int(np.floor((x - reach) / (2 * reach))),
-                                     int(np.floor((x + reach) / (2 * reach))) + 1) for x in axes]
-                    for cell in np.stack(np.meshgrid(*touched), -1).reshape(-1, len(axes)):
-                        number = sum(int(x) * 1_000_003 ** k for k, x in enumerate(cell))
-                        found.append((block, number, bool((cell == home).all())))
-                rows.append(found)
-            yield pd.Series(rows, dtype=object)
-    return cells
+            packed = []
+            for values in vectors:
+                array = None if values is None else np.asarray(values, dtype=stored)
+                usable = array is not None and np.isfinite(array).all() and array.any()
+                packed.append(array.tobytes() if usable else None)
+            yield pd.Series(packed, dtype=object)
+    return pack
+
+
+class _Block:
+    """The vectors of a block at length 1, and the few numbers that bound their cosines."""
+
+    def __init__(self, members: pa.StructArray, stored: str) -> None:
+        self.nodes = members.field("node")
+        self.ids = self.nodes.to_numpy(zero_copy_only=False)
+        self.copies = members.field("copies").to_numpy()
+        vectors = np.frombuffer(b"".join(members.field("vector").to_pylist()), stored)
+        vectors = vectors.reshape(len(members), -1).astype("<f8")
+        self.units = vectors / np.sqrt(np.einsum("ij,ij->i", vectors, vectors))[:, None]
+        leads = self.units @ _rotation(vectors.shape[1])[:, :LEADS]
+        rest = np.sqrt(np.maximum(1 - np.einsum("ij,ij->i", leads, leads), 0))
+        self.bounds = np.column_stack([leads, rest]).astype(np.float32)
 
 
 def _join_groups(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray:
@@ -103,42 +89,50 @@ def _join_groups(first: np.ndarray, second: np.ndarray, size: int) -> np.ndarray
         lowest = new
 
 
-def _compare(min_cosine: float):
-    """Links from the visitors of a rectangle to its residents."""
-    budget = 2 - 2 * min_cosine
-
-    def compare(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        homes, guests = (rows[rows["home"] == side].sort_values("node") for side in (True, False))
-        if not len(homes) or not len(guests):
-            return pd.DataFrame({"node": [], "other": [], "links": []})
-        units = [np.stack([_unit(x) for x in side["vector"]]) for side in (homes, guests)]
-        size = units[0].shape[1]
-        bounds, block = _block_bounds(size), int(rows["block"].iloc[0])
-        turned = [side @ _rotation(size) for side in units]
-        share = budget / (len(bounds) - 1) + _SLACK
-        own = slice(bounds[block], bounds[block + 1])
-        near = [(side[:, own] ** 2).sum(1) for side in turned]
-        found, links = [], np.zeros(len(guests), np.int64)
-        weights, ids = homes["copies"].to_numpy(), [s["node"].to_numpy() for s in (homes, guests)]
-        for start in range(0, len(guests), 64):
-            part = turned[1][start:start + 64]
-            apart = near[1][start:start + 64, None] + near[0] - 2 * part[:, own] @ turned[0][:, own].T
-            g, h = np.nonzero(apart <= share + _SLACK)
-            by_block = np.add.reduceat((part[g] - turned[0][h]) ** 2, bounds[:-1], axis=1)
-            within = by_block <= share
-            g, h = g[within.argmax(1) == block] + start, h[within.argmax(1) == block]
-            linked = (np.einsum("ij,ij->i", units[1][g], units[0][h]) >= min_cosine) \
-                & (ids[1][g] != ids[0][h])
-            g, h = g[linked], h[linked]
-            np.add.at(links, g, weights[h])
-            found.append((g, h))
-        g, h = (np.concatenate(x) for x in zip(*found, strict=True))
-        nodes = np.concatenate([ids[0], ids[1]])
-        lowest = _join_groups(h, g + len(homes), len(nodes))
-        counted = np.concatenate([np.zeros(len(homes), np.int64), links])
-        useful = (counted > 0) | (lowest != np.arange(len(nodes)))
-        return pd.DataFrame({"node": nodes, "other": nodes[lowest], "links": counted})[useful]
-
+def _linked(one: _Block, other: _Block, min_cosine: float) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of the linked vectors of two blocks; a block with itself gives each pair once."""
+    found = []
+    for start in range(0, len(one.ids), ROWS):
+        first = start + 1 if one is other else 0
+        may_be = one.bounds[start:start + ROWS] @ other.bounds[first:].T >= min_cosine - _SLACK
+        if not may_be.any():
+            continue
+        a, b = np.flatnonzero(may_be.any(1)) + start, np.flatnonzero(may_be.any(0)) + first
+        i, j = np.nonzero(one.units[a] @ other.units[b].T >= min_cosine)
+        a, b = a[i], b[j]
+        once = one.ids[a] != other.ids[b]
+        if one is other:
+            once &= a < b
+        found.append((a[once], b[once]))
+    if not found:
+        return np.zeros(0, int), np.zeros(0, int)
+    a, b = (np.concatenate(x) for x in zip(*found, strict=True))
+    return a, b
+
+
+def _compare(min_cosine: float, stored: str):
+    """Links within a block, or between two: counts by vector, and a vector of its group."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                blocks = [_Block(column[row].values, stored) for column in batch.columns
+                          if column[row].is_valid]
+                a, b = _linked(blocks[0], blocks[-1], min_cosine)
+                if not len(a):
+                    continue
+                size = len(blocks[0].ids)
+                nodes, copies = blocks[0].nodes, blocks[0].copies
+                if len(blocks) > 1:
+                    b = b + size
+                    nodes = pa.concat_arrays([nodes, blocks[1].nodes])
+                    copies = np.concatenate([copies, blocks[1].copies])
+                links = (np.bincount(a, copies[b], len(nodes))
+                         + np.bincount(b, copies[a], len(nodes))).astype(np.int64)
+                lowest = _join_groups(a, b, len(nodes))
+                useful = np.flatnonzero(links)
+                yield pa.RecordBatch.from_arrays(
+                    [nodes.take(pa.array(useful)), nodes.take(pa.array(lowest[useful])),
+                     pa.array(links[useful])], ["node", "other", "links"])
     return compare
 
 
@@ -155,32 +149,35 @@ def near_vectors(df: DataFrame, key: str = "vec_id", vector: str = "embedding",
 
     Equal vectors are compared once and count as often as they occur.
     """
-    rows = materialize(df.select(F.col(f"`{key}`").alias("id"), F.col(f"`{label}`").alias("label"),
-                                 _pack(F.col(f"`{vector}`")).alias("vector"))
-                         .withColumn("digest", F.sha2("vector", 256)))
-    usable = rows.where("id IS NOT NULL AND label IS NOT NULL AND vector IS NOT NULL")
-    kinds = materialize(usable.select("label", "digest", "id").distinct().groupBy("label", "digest")
-                              .agg(F.min("id").alias("node"), F.count("*").alias("copies")))
-    leads = usable.withColumnRenamed("id", "node").join(kinds, ["label", "digest", "node"]) \
-                  .dropDuplicates(["label", "digest"])
-    places = materialize(
-        leads.select("label", "node", "copies", "vector", F.length("vector").alias("size"),
-                     F.explode(_cells(min_cosine)("vector")).alias("at"))
-             .select("label", "size", "node", "copies", "vector", "at.*"))
+    element = df.schema[vector].dataType.elementType
+    stored = "<f4" if isinstance(element, T.FloatType) else "<f8"
+    packed = (df.select(F.col(f"`{key}`").alias("id"), F.col(f"`{label}`").alias("label"),
+                        _pack(stored)(F.col(f"`{vector}`")).alias("vector"))
+                .withColumn("digest", F.unhex(F.sha2("vector", 256))))
+    rows = materialize(packed.drop("vector"))
+    usable = "id IS NOT NULL AND label IS NOT NULL AND digest IS NOT NULL"
+    kinds = materialize(rows.where(usable).distinct().groupBy("label", "digest")
+                            .agg(F.min("id").alias("node"), F.count("*").alias("copies")))
+    leads = packed.where(usable).groupBy("label", "digest").agg(F.first("vector").alias("vector"))
+    crowds = kinds.groupBy("label").agg(F.ceil(F.count("*") / SIDE).cast("int").alias("parts"))
+    group = ["label", "parts", "size", "part"]
+    blocks = materialize(
+        leads.join(kinds, ["label", "digest"]).join(crowds, "label")
+             .select("label", "parts", F.length("vector").alias("size"),
+                     F.pmod(F.xxhash64("digest"), F.col("parts")).alias("part"),
+                     F.struct("node", "copies", "vector").alias("member"))
+             .repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *group)
+             .groupBy(*group).agg(F.collect_list("member").alias("members")))
+    # Not joined by label: a join by key would bring all blocks of a label to one task.
+    several = blocks.where("parts > 1")
+    others = several.alias("a").hint("shuffle_replicate_nl").join(several.alias("b"), F.expr(
+        "a.label = b.label AND a.size = b.size AND a.part < b.part"))
+    meetings = blocks.select("members", F.lit(None).cast(blocks.schema["members"].dataType)
+                                         .alias("others")).union(
+        others.select("a.members", "b.members"))
     key_type = dict(kinds.dtypes)["node"]
-    cell = ["label", "size", "block", "cell"]
-    crowds = materialize(places.groupBy(*cell).agg(F.ceil(F.count("*") / SIDE).cast("int")
-                                                    .alias("parts")))
-    # Residents of one part meet the visitors of every part, and the other way round.
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    crowded = places.join(crowds, cell).withColumn("own", part)
-    residents = (crowded.where("home").withColumn("across", every)
-                        .withColumnRenamed("own", "down"))
-    visitors = (crowded.withColumn("home", F.lit(False)).withColumn("down", every)
-                       .withColumnRenamed("own", "across"))
-    found = materialize(residents.unionByName(visitors).groupBy(*cell, "down", "across").applyInPandas(
-        _compare(min_cosine), f"node {key_type}, other {key_type}, links long"))
+    found = materialize(meetings.mapInArrow(_compare(min_cosine, stored),
+                                            f"node {key_type}, other {key_type}, links long"))
     direct = found.groupBy("node").agg(F.sum("links").alias("links"))
     groups = connected_components(found, "node", "other")
     placed = materialize(kinds.join(direct, "node", "left").join(groups, "node", "left").select(

@@ -1,6 +1,8 @@
 """Links and groups against comparing all pairs of made-up vectors."""
 
 import math
+import os
+from urllib.parse import urlparse
 
 import numpy as np
 
@@ -54,3 +56,20 @@ def test_missing_keys_repeated_rows_and_empty_tables(spark):
                   for r in near_vectors(df).collect())
     assert rows == [(0, 0, None, True), (5, 1, 5, True), (5, 1, 5, True), (8, 1, 5, False)]
     assert near_vectors(df.limit(0)).count() == 0
+
+
+def test_vectors_are_not_copied_for_their_comparisons(spark, monkeypatch):
+    stored = []
+
+    def materialize(df, store=module.materialize):
+        stored.append(store(df))
+        return stored[-1]
+
+    monkeypatch.setattr(module, "materialize", materialize)
+    monkeypatch.setattr(module, "SIDE", 100)
+    vectors = np.random.default_rng(3).standard_normal((1000, 64))
+    df = spark.createDataFrame([(k, v.tolist(), 1) for k, v in enumerate(vectors)],
+                               "vec_id long, embedding array<double>, label int")
+    near_vectors(df)
+    size = sum(os.path.getsize(urlparse(f).path) for table in stored for f in table.inputFiles())
+    assert size < 2 * vectors.nbytes
