@@ -222,11 +222,17 @@ def live_collector_comparison(spark: SparkSession, data_dir: str, max_apart: int
     prepare(spark)
     root = root or run_dir(spark, "live_collector_comparison")
     keys = [*RECORD_KEYS, "broker_time"]
+    # Ticks meet by name and stretch of time, so that none is compared with all others of its name.
+    apart = 1_000_000 * int(max_apart)
+    stretch, at = 2 * max(apart, 1_000_000), F.unix_micros("broker_time")
+    own = F.floor(at / stretch)
+    touched = F.explode(F.sequence(F.floor((at - apart) / stretch), F.floor((at + apart) / stretch)))
     one, other = (clean_quotes(explode_quotes(decode_messages(
         _records(spark, data_dir, files_per_batch, table)), keys)).where("name IS NOT NULL")
         .select(*keys, "pos", "timestamp", "name", "price").withWatermark("broker_time", TOPIC_DISORDER)
-        for table in (QUOTE_MESSAGES, RETAINED_MESSAGES))
-    near = F.expr(f"""a.name = b.name
+        .withColumn("stretch", stretches)
+        for table, stretches in ((QUOTE_MESSAGES, own), (RETAINED_MESSAGES, touched)))
+    near = F.expr(f"""a.name = b.name AND a.stretch = b.stretch
         AND b.broker_time >= a.broker_time - INTERVAL {int(max_apart)} SECONDS
         AND b.broker_time <= a.broker_time + INTERVAL {int(max_apart)} SECONDS""")
     ratio = F.try_divide(F.col("b.price"), F.col("a.price"))
