@@ -36,7 +36,7 @@ def letter_runs(text: str) -> list[str]:
     return (ALL_LETTERS if beyond else LETTERS).findall(text)
 
 
-#: Words a worker keeps scores of.
+#: Words a worker keeps scores of, unless a model says otherwise.
 REMEMBERED_WORDS = 500_000
 
 
@@ -75,9 +75,10 @@ class WordScores(dict):
     stays with the worker, so later tasks find the words of earlier ones.
     """
 
-    def __init__(self, score: Callable[[str], Sequence[float]], width: int):
+    def __init__(self, score: Callable[[str], Sequence[float]], width: int,
+                 remembered: int = REMEMBERED_WORDS):
         super().__init__()
-        self.score, self.table = score, np.empty((1024, width))
+        self.score, self.table, self.remembered = score, np.empty((1024, width)), remembered
 
     def __missing__(self, word: str) -> int:
         row = len(self)
@@ -89,8 +90,10 @@ class WordScores(dict):
 
     def of(self, text: str | None) -> np.ndarray:
         """One row of scores for each word of a text."""
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
+        if len(self) > self.remembered:
+            # Frequent words come early; of the later ones most are never seen again.
+            while len(self) > self.remembered // 2:
+                self.popitem()
         words = letter_runs((text or "").lower())
         rows = np.fromiter(map(self.__getitem__, words), np.int64, len(words))
         return self.table[rows]

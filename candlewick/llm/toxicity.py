@@ -33,36 +33,20 @@ ORDER = 5
 #: Taken off every count and given to shorter sequences.
 DISCOUNT = 0.75
 
-#: Sequences whose share in a score a worker remembers.
-REMEMBERED_SEQUENCES = 1_000_000
+#: Words a worker keeps scores of. A score costs little here, and memory is shared by all workers.
+REMEMBERED_WORDS = 100_000
 
 #: Words of a passage.
 PASSAGE = 3
 
 
-class ClassModels:
-    """Character models of toxic and ordinary words with a common backoff."""
+class Backoff:
+    """How likely a character follows others in words of either kind."""
 
-    def __init__(self, counts: Iterable[tuple[str, float, float]]):
-        """``counts``: sequences, each with its toxic and its ordinary occurrences."""
-        self.seen: dict[str, tuple[float, float]] = {}
-        self.left: dict[str, tuple[float, float]] = {}
+    def __init__(self, grams: set[str]):
         self.shared: dict[str, float] = {"": 1 / 256}
         self.shared_left: dict[str, float] = {}
-        self.ratios: dict[str, float] = {}
-        counts = list(counts)
-        sums, kinds = defaultdict(lambda: [0.0, 0.0]), defaultdict(lambda: [0, 0])
-        for gram, *ns in counts:
-            for k, n in enumerate(ns):
-                sums[gram[:-1]][k] += n
-                kinds[gram[:-1]][k] += n > 0
-        for context, total in sums.items():
-            self.left[context] = tuple(DISCOUNT * kinds[context][k] / n if n else 1.0
-                                       for k, n in enumerate(total))
-        for gram, *ns in counts:
-            self.seen[gram] = tuple(max(n - DISCOUNT, 0) / sums[gram[:-1]][k] if n else 0.0
-                                    for k, n in enumerate(ns))
-        self._share({gram for gram, *_ in counts})
+        self._share(grams)
 
     def _share(self, grams: set[str]) -> None:
         """Probabilities of shorter sequences by the number of characters they follow."""
@@ -96,31 +80,52 @@ class ClassModels:
             gram = gram[1:]
         return weight * self.shared[gram]
 
+
+class ClassModels:
+    """Character models of toxic and ordinary words with a common backoff.
+
+    Only the ratios of the two are kept, since every worker holds them: one
+    for each sequence counted, and one for each context. After a context that
+    is followed by something new, the common probability is part of both
+    likelihoods and cancels out.
+    """
+
+    def __init__(self, counts: Iterable[tuple[str, float, float]]):
+        """``counts``: sequences, each with its toxic and its ordinary occurrences."""
+        counts = list(counts)
+        sums, kinds = defaultdict(lambda: [0.0, 0.0]), defaultdict(lambda: [0, 0])
+        for gram, *ns in counts:
+            for k, n in enumerate(ns):
+                sums[gram[:-1]][k] += n
+                kinds[gram[:-1]][k] += n > 0
+        left = {context: [DISCOUNT * kinds[context][k] / n if n else 1.0
+                          for k, n in enumerate(total)] for context, total in sums.items()}
+        common = Backoff({gram for gram, *_ in counts})
+        self.new = {context: math.log(toxic / ordinary) for context, (toxic, ordinary) in left.items()}
+        self.seen: dict[str, float] = {}
+        for gram, *ns in counts:
+            context, share = gram[:-1], common.backoff(gram[1:])
+            toxic, ordinary = ((max(n - DISCOUNT, 0) / sums[context][k] if n else 0.0)
+                               + left[context][k] * share for k, n in enumerate(ns))
+            self.seen[gram] = math.log(toxic / ordinary)
+
     def ratio(self, gram: str) -> float:
         """Toxic less ordinary log-probability of a sequence's last character after the others."""
-        common = self.backoff(gram[1:])
-        toxic, ordinary = self.seen.get(gram, (0.0, 0.0))
-        left = self.left.get(gram[:-1], (1.0, 1.0))
-        return math.log((toxic + left[0] * common) / (ordinary + left[1] * common))
+        found = self.seen.get(gram)
+        return self.new.get(gram[:-1], 0.0) if found is None else found
 
     def score(self, word: str) -> tuple[float]:
         """Toxic less ordinary log-likelihood of a word."""
-        text, total, known = f" {word} ", 0.0, self.ratios
-        if len(known) > REMEMBERED_SEQUENCES:
-            known.clear()
-        for stop in range(2, len(text) + 1):
-            gram = text[max(0, stop - ORDER):stop]
-            if gram not in known:
-                known[gram] = self.ratio(gram)
-            total += known[gram]
-        return (total,)
+        text = f" {word} "
+        return (sum(self.ratio(text[max(0, stop - ORDER):stop]) for stop in range(2, len(text) + 1)),)
 
 
 class ToxicityModel:
     """The two language models and the line that turns their difference into a score."""
 
     def __init__(self, models: ClassModels, slope: float = 1.0, shift: float = 0.0):
-        self.words, self.slope, self.shift = WordScores(models.score, 1), slope, shift
+        self.words = WordScores(models.score, 1, REMEMBERED_WORDS)
+        self.slope, self.shift = slope, shift
 
     def difference(self, text: str | None) -> float:
         """Length-normalised log-likelihood difference of the most toxic passage."""

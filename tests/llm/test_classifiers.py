@@ -4,7 +4,7 @@ import random
 
 from candlewick.llm.language import identify_language, train_languages
 from candlewick.llm.learning import bounded_sample, labelled_words, letter_runs
-from candlewick.llm.toxicity import score_toxicity, train_toxicity
+from candlewick.llm.toxicity import ClassModels, ToxicityModel, score_toxicity, train_toxicity
 
 RND = random.Random(9)
 SYLLABLES = {"xa": ["ka", "to", "mi", "ru", "se"], "xb": ["schl", "ung", "ber", "ö", "ich"]}
@@ -74,3 +74,15 @@ def test_a_sample_does_not_depend_on_how_rows_are_stored(spark):
     some = bounded_sample(df, "label", 300).collect()
     assert sorted(some) == sorted(bounded_sample(df.repartition(7, "label"), "label", 300).collect())
     assert 250 < sum(r.label for r in some) < 350 and 250 < sum(1 - r.label for r in some) < 350
+
+
+def test_toxicity_scores_stay_right_while_few_words_are_remembered():
+    counts = [(" z", 9.0, 1.0), (" zg", 9.0, 0.0), (" k", 1.0, 9.0), (" ka", 1.0, 8.0)]
+    model = ToxicityModel(ClassModels(counts))
+    first = model.difference("zgrob")
+    assert first > 0 > model.difference("ka")
+    letters = "abcdefghijklmnopqrst"
+    for start in letters:  # 160,000 made-up words.
+        model.difference(" ".join(start + a + b + c for a in letters for b in letters for c in letters))
+    assert model.difference("zgrob") == first and model.difference("ka zgrob ka") < first
+    assert len(model.words) <= 110_000
