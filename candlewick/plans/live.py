Merged ticks: sort out copies before snapshots become ticks

Symptom: live_merged_ticks wrote every tick three times and read it back each time, and shuffled all ticks twice to drop the few copies.
Evidence: on 0.04 GB of records it read 7,378,535 rows for 1,829,490 ticks, shuffled 337 MB, used 0.30 GB of disk and 1784 CPU seconds a GB.
Fix: copies are found among the snapshots' digests, and only new snapshots are unnested, cleaned and written, once, straight into the table. The snapshots themselves are not shuffled as long as the copies are few.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1146 -> 882 s, shuffle 4.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.30 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 5393 -> 3196 s, shuffle 29.94 -> 0.29 GB, spill 0.00 -> 0.87 GB, read 25.84 -> 7.73 GB, longest task 75 -> 75 s, peak JVM execution memory of a task 772 -> 1043 MB; with hot keys, at 1 GB of input CPU 1158 -> 766 s, shuffle 4.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.30 GB, longest task 42 -> 30 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -200,11 +200,15 @@ def live_merged_ticks(spark: SparkSession, data_dir: str, root: str | None = Non
     root = root or run_dir(spark, "live_merged_ticks")
     records = [_records(spark, data_dir, files_per_batch, t) for t in (QUOTE_MESSAGES, RETAINED_MESSAGES)]
     decoded = decode_messages(records[0].unionByName(records[1]))
-    ticks = clean_quotes(explode_quotes(decoded.withColumn("snapshot", F.sha2("value", 256)),
-                                        ["snapshot"]))
-    await_queries([start_appending_new(
-        ticks.select("snapshot", "pos", "timestamp", "name", *QUOTED, F.to_date("timestamp").alias("day")),
-        f"{root}/ticks", f"{root}/checkpoints/ticks", "snapshot", "pos", UNTIL_CAUGHT_UP)])
+    snapshots = decoded.select(F.sha2("value", 256).alias("snapshot"), "message", "payload_time", F.when(
+        F.size("message.data") > 0, F.to_date("payload_time")).alias("day"))
+
+    def ticks(fresh: DataFrame) -> DataFrame:
+        return clean_quotes(explode_quotes(fresh, ["snapshot"])).select(
+            "snapshot", "pos", "timestamp", "name", *QUOTED, F.to_date("timestamp").alias("day"))
+
+    await_queries([start_appending_new(snapshots, f"{root}/ticks", f"{root}/checkpoints/ticks", "snapshot",
+                                       ticks, UNTIL_CAUGHT_UP)])
     return spark.read.parquet(f"{root}/ticks").drop("day", "batch")
 
 

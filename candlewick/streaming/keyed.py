@@ -63,22 +63,26 @@ def start_merging(stream: DataFrame, path: str, checkpoint: str, fresh: Merge, m
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def start_appending_new(stream: DataFrame, path: str, checkpoint: str, key: str, part: str,
+def start_appending_new(stream: DataFrame, path: str, checkpoint: str, key: str, rows: Merge,
                         trigger: dict | None = None) -> StreamingQuery:
-    """Append what has a new ``key`` to the table at ``path``, however long ago a copy came.
+    """Append the rows of records with a new ``key`` to the table at ``path``, however long ago a copy came.
 
-    ``part`` tells the rows of one key apart. They all come together and share
-    their ``day``, so a batch is compared only with the keys of the days it touches. Each batch lands in a folder of its own
-    below the day, which a repeated batch replaces.
+    ``rows`` turns records into rows of the table, which keep ``key`` and ``day``. Copies share
+    their day, so a batch is compared only with the keys of the days it touches; a record
+    without one gives no rows. Each batch lands in a folder of its own below the day, which a
+    repeated batch replaces.
     """
     def append(batch: DataFrame, number: int) -> None:
-        batch = materialize(batch.dropDuplicates([key, part]))
+        batch = materialize(batch.withColumn("record", F.monotonically_increasing_id())).where("day IS NOT NULL")
         days = touched_days(batch)
         if not days:
             return
-        known = (read_days(batch.sparkSession, path, batch.schema.add("batch", "long"))
-                 .where(F.col("day").isin(days) & (F.col("batch") < number)).select("day", key).distinct())
-        (materialize(batch.join(known, ["day", key], "left_anti")).withColumn("batch", F.lit(number))
+        known = (read_days(batch.sparkSession, path, batch.select("day", key).schema.add("batch", "long"))
+                 .where(F.col("day").isin(days) & (F.col("batch") < number)).select(key).distinct())
+        new = batch.groupBy(key).agg(F.min("record").alias("record")).join(known, key, "left_anti")
+        # Copies are few: with their numbers stored, the records themselves need no shuffle.
+        copies = materialize(batch.select("record").join(new, "record", "left_anti"))
+        (rows(batch.join(copies, "record", "left_anti")).withColumn("batch", F.lit(number))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("day", "batch").parquet(path))
 

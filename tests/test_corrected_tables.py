@@ -10,7 +10,8 @@ from candlewick.plans import live
 from candlewick.plans.messages import decoded_ticks, message_candles
 from candlewick.session import run_dir
 from candlewick.streaming.episodes import update_episodes
-from candlewick.streaming.keyed import merge_days
+from candlewick.streaming.jobs import await_queries
+from candlewick.streaming.keyed import merge_days, start_appending_new
 from tests.compare import assert_same_bag, duck_rows, spark_rows
 from tests.conftest import data_dir, duck_for
 
@@ -57,6 +58,30 @@ def test_a_live_job_goes_on_with_new_files(spark):
     assert_same_bag(spark_rows(result), duck_rows(duck_for(data_dir("sf0.01")), live.LIVE_DAILY_ROLLUP_SQL))
 
 
+def test_only_new_records_become_rows_and_none_is_shuffled(spark):
+    source, root = run_dir(spark, "test_source"), run_dir(spark, "test_appended")
+    worked_on, plans = [], []
+
+    def rows(fresh):
+        worked_on.append(sorted(r.key for r in fresh.collect()))
+        plans.append(fresh._jdf.queryExecution().executedPlan().toString())
+        return fresh.select("key", F.explode(F.array(F.lit(0), F.lit(1))).alias("pos"), "day")
+
+    # Made-up records: copies within a batch, in a later one, and records that give no rows.
+    first, second = "2024-01-01", "2024-01-02"
+    for batch in ([("a", first), ("a", first), ("b", second), ("x", None), (None, None)],
+                  [("x", None)], [("b", second), ("c", first), ("a", first), ("c", first)]):
+        (spark.createDataFrame(batch, "key string, day string").selectExpr("key", "date(day) AS day")
+              .write.mode("append").parquet(source))
+        stream = spark.readStream.schema("key string, day date").parquet(source)
+        await_queries([start_appending_new(stream, f"{root}/rows", f"{root}/checkpoint", "key", rows,
+                                           live.UNTIL_CAUGHT_UP)])
+    assert worked_on == [["a", "b"], ["c"]]
+    assert not any("Exchange hashpartitioning" in plan for plan in plans)
+    assert sorted((r.key, r.pos, str(r.day)) for r in spark.read.parquet(f"{root}/rows").collect()) == [
+        (key, pos, day) for key, day in (("a", first), ("b", second), ("c", first)) for pos in (0, 1)]
+
+
 def test_repaired_candles_equal_those_of_all_ticks(spark):
     folder = data_dir("sf0.01")
     candles = f"{run_dir(spark, 'test_repair')}/candles"
