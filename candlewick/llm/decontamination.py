Benchmark search: cut words from UTF-8 bytes

Symptom: op1_benchmark_decontamination spent nearly all its time in Python, most of it on lowering letters before the search began.
Evidence: 218 CPU seconds a GB on 0.51 GB, 204 of them in Python. Over 20,000 documents, lowering letters took 7.8 CPU seconds, cutting words 3.4 and the search itself 1.1.
Fix: letters are lowered and separators blanked by one byte table, and the result is split at blanks. The words are the same, held as UTF-8; the search is unchanged.
Effect: at 0.6 GB of input CPU 313 -> 131 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 22 -> 8 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1476 -> 398 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 44 -> 12 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 145 -> 122 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 9 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -11,9 +11,9 @@ words confirms an occurrence. Most of a clean text is jumped over.
 from __future__ import annotations
 
 import math
-import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -30,17 +30,19 @@ WINDOW = 10
 #: tens of times as large, are held by every task.
 PASS_BYTES = 1 << 20
 
-#: Digits, lower-case letters and everything beyond ASCII make up words.
-WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
+#: ASCII characters that separate words; digits, letters and everything beyond ASCII make them up.
+SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
+#: Lowers ASCII letters only and blanks the separators.
+_PLAIN = bytes.maketrans(ascii_uppercase.encode() + SEPARATORS,
+                         ascii_lowercase.encode() + b" " * len(SEPARATORS))
 
-_ASCII_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 
+def words_of(text: str | None) -> list[bytes]:
+    """The words in UTF-8, where one table look-up a byte does for texts in any script."""
+    return (text or "").encode().translate(_PLAIN).split()
 
-def words_of(text: str | None) -> list[str]:
-    return WORD.findall((text or "").translate(_ASCII_LOWER))
 
-
-def windows_of(words: list[str], size: int = WINDOW) -> Iterable[tuple[str, ...]]:
+def windows_of(words: list[bytes], size: int = WINDOW) -> Iterable[tuple[bytes, ...]]:
     """Every run of ``size`` words; a shorter text is one run, an empty one none."""
     if not words:
         return []
@@ -50,11 +52,11 @@ def windows_of(words: list[str], size: int = WINDOW) -> Iterable[tuple[str, ...]
 class WuManber:
     """Searches word lists for many word sequences at once."""
 
-    def __init__(self, patterns: Iterable[tuple[str, ...]]):
+    def __init__(self, patterns: Iterable[tuple[bytes, ...]]):
         patterns = set(patterns)
         self.reach = min(map(len, patterns))          # words in the search window
         self.block = min(2, self.reach)
-        self.shift: dict[tuple[str, ...], int] = {}
+        self.shift: dict[tuple[bytes, ...], int] = {}
         # Patterns by the block their first ``reach`` words end in, then by first block.
         self.buckets: dict[tuple, dict[tuple, list]] = {}
         for pattern in patterns:
@@ -65,7 +67,7 @@ class WuManber:
             bucket = self.buckets.setdefault(last, {})
             bucket.setdefault(pattern[:self.block], []).append(pattern)
 
-    def find(self, words: list[str]) -> Iterator[tuple[int, tuple[str, ...]]]:
+    def find(self, words: list[bytes]) -> Iterator[tuple[int, tuple[bytes, ...]]]:
         """Start and pattern of every occurrence, in order of start."""
         reach, block, far = self.reach, self.block, self.reach - self.block + 1
         shift, stop, size = self.shift.get, self.reach, len(words)
@@ -87,7 +89,7 @@ def _searchers(items: list[tuple[object, str]], window: int):
 
     A single short item would shorten every jump of a common searcher.
     """
-    owners: dict[tuple[str, ...], set] = defaultdict(set)
+    owners: dict[tuple[bytes, ...], set] = defaultdict(set)
     for item, text in items:
         for pattern in windows_of(words_of(text), window):
             owners[pattern].add(item)

@@ -40,6 +40,13 @@ def _compare(spark, window, drop_short, **options):
     assert got == {i: _brute(text, items, window) for i, text in enumerate(docs)}
 
 
+def test_words_are_cut_at_ascii_separators_only():
+    # Made-up text: only ASCII letters are lowered, and blanks beyond ASCII belong to words.
+    text = "B2b_X\x1c9  ÇA\u00a0É\u2003z\tK\x00\x7f `{@[ 語-Ω"
+    assert words_of(text) == [w.encode() for w in ("b2b", "x", "9", "Ça\u00a0É\u2003z", "k", "語", "Ω")]
+    assert words_of(None) == words_of("") == words_of(" ._\n") == []
+
+
 def test_every_occurrence_is_found(spark):
     _compare(spark, 3, drop_short=False)
     _compare(spark, 5, drop_short=True)
