Decoding: read each snapshot payload once

Symptom: live_merged_ticks and every other job that decodes snapshots parsed the JSON of each payload twice, once to count its values and once to take the only one.
Evidence: the plan held the same from_json twice. In two side-by-side runs on 0.04 GB of records the decoding stage took 22 and 20 CPU seconds.
Fix: the parsed values get a column of their own, from which the message is taken.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1146 -> 882 s, shuffle 4.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.30 GB, longest task 39 -> 35 s, peak JVM execution memory of a task 470 -> 403 MB; at 6 GB of input CPU 5393 -> 3196 s, shuffle 29.94 -> 0.29 GB, spill 0.00 -> 0.87 GB, read 25.84 -> 7.73 GB, longest task 75 -> 75 s, peak JVM execution memory of a task 772 -> 1043 MB; with hot keys, at 1 GB of input CPU 1158 -> 766 s, shuffle 4.70 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 3.21 -> 1.30 GB, longest task 42 -> 30 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -48,14 +48,23 @@ def _scaled(text: Column, suffixes: dict[str, float]) -> Column:
                   number.try_cast("double") * F.coalesce(scale, F.lit(1.0)))
 
 
-def parse_json(c: Column | str, schema: T.DataType) -> Column:
-    """JSON text read by ``schema``, or null unless the whole text is one value.
+def json_values(c: Column | str, schema: T.DataType) -> Column:
+    """The values that JSON text holds, as an array; null where it can't be read.
 
     Spark stops reading at the end of the first value. Inside brackets,
     anything that follows it breaks the array or adds to it.
     """
-    whole = F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), T.ArrayType(schema))
-    return F.when(F.size(whole) == 1, F.get(whole, 0))
+    return F.from_json(F.concat(F.lit("["), _col(c), F.lit("]")), T.ArrayType(schema))
+
+
+def only_value(values: Column | str) -> Column:
+    """The value of an array of one, else null."""
+    return F.when(F.size(values) == 1, F.get(values, 0))
+
+
+def parse_json(c: Column | str, schema: T.DataType) -> Column:
+    """JSON text read by ``schema``, or null unless the whole text is one value."""
+    return only_value(json_values(c, schema))
 
 
 def parse_amount(c: Column | str) -> Column:

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from candlewick.functions.parsing import (
     compat_amount,
     compat_percent,
+    json_values,
+    only_value,
     parse_amount,
     parse_percent,
     parse_json,
@@ -57,7 +59,9 @@ def decode_messages(records: DataFrame, value: str = "value") -> DataFrame:
     quotes = F.transform(elements, lambda e: F.when(e.startswith("{"), F.from_json(e, RAW_QUOTE)))
     one_by_one = F.struct(F.col("message.timestamp").alias("timestamp"), quotes.alias("data"))
     return (records
-            .withColumn("message", parse_json(text, SNAPSHOT_MESSAGE))
+            # In two steps, since one expression would read each payload twice.
+            .withColumn("message", json_values(text, SNAPSHOT_MESSAGE))
+            .withColumn("message", only_value("message"))
             .withColumn("message", F.when(F.col("message.data").isNotNull(), F.col("message"))
                                     .otherwise(one_by_one))
             .withColumn("payload_time",

@@ -15,7 +15,7 @@ from candlewick.functions import (
     parse_suffixed_volume,
     split_name,
 )
-from candlewick.operators.ingest import message_rejects, message_ticks
+from candlewick.operators.ingest import decode_messages, message_rejects, message_ticks
 from candlewick.schemas import MESSAGE_RECORD
 
 AMOUNTS = [
@@ -126,6 +126,11 @@ def test_message_ticks_and_rejects(spark):
                        (5, "bad_message", None)]
 
 
+def test_a_payload_is_read_once(spark):
+    plan = decode_messages(_records(spark, ["{}"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(ArrayType(StructType(StructField(timestamp,") == 1
+
+
 def test_compat_ticks_lose_sign(spark):
     records = _records(spark, [GOOD])
     t = message_ticks(records, compat=True).first()
